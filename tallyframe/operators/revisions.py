@@ -39,6 +39,11 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` wall-clock time read as UTC, whatever the session time zone."""
+    return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")
+
+
 def winning_revisions(feed: DataFrame) -> DataFrame:
     """One row per normalised key with its winning revision."""
     best = F.max(F.struct("revised_at", "revision_id", "op", "volume", "received_at")).alias("_w")
@@ -50,12 +55,9 @@ def winning_revisions(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(published: DataFrame, winners: DataFrame) -> DataFrame:
-    """The published table after applying the winners: rows of revised keys are replaced by
-    the upsert winner (if any); other rows stay unchanged. Keys compare exactly, so a null
-    key part never matches a revision."""
-    kept = published.join(winners.select(*KEY), KEY, "left_anti")
-    upserts = winners.filter(F.col("op") == "upsert").select(
+def upsert_rows(winners: DataFrame) -> DataFrame:
+    """Canonical lake rows of the winners whose operation is an upsert."""
+    return winners.filter(F.col("op") == "upsert").select(
         "year_month",
         "uf",
         "product",
@@ -63,7 +65,14 @@ def merge_winners(published: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("volume").cast("double").alias("volume"),
         utc_wall_clock(F.col("revised_at")).alias("created_at"),
     )
-    return kept.select(*CANONICAL_COLUMNS).unionByName(upserts)
+
+
+def merge_winners(published: DataFrame, winners: DataFrame) -> DataFrame:
+    """The published table after applying the winners: rows of revised keys are replaced by
+    the upsert winner (if any); other rows stay unchanged. Keys compare exactly, so a null
+    key part never matches a revision."""
+    kept = published.join(winners.select(*KEY), KEY, "left_anti")
+    return kept.select(*CANONICAL_COLUMNS).unionByName(upsert_rows(winners))
 
 
 def revised_partitions(winners: DataFrame) -> DataFrame:

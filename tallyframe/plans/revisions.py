@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyframe.operators import revisions as rv
 from tallyframe.schema import CANONICAL_SCHEMA, PARTITION_KEYS
 from tallyframe.session import run_dir
-from tallyframe.sources.lake import read_partitioned, write_partitioned
+from tallyframe.sources.lake import read_partitioned, upsert_partitions
+from tallyframe.plans.lake import seed_lake
 from tallyframe.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
@@ -34,33 +35,25 @@ def revision_volume_change(spark: SparkSession, root: str) -> DataFrame:
     return rv.volume_change(rv.winning_revisions(_feed(spark, root)), read_table(spark, root, "published_sales"))
 
 
-def seed_lake(spark: SparkSession, root: str, path: str) -> None:
-    """Copies the delivered published table into a lake folder partitioned by product, month."""
-    write_partitioned(read_table(spark, root, "published_sales").select(*CANONICAL_SCHEMA.names), path, PARTITION_KEYS, "static")
-
-
 def merge_into_lake(spark: SparkSession, lake_path: str, feed: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Applies every revision received up to ``as_of`` to the lake table at ``lake_path``.
+    """Applies every revision received up to ``as_of`` (UTC) to the lake table at ``lake_path``.
 
-    Only partitions holding a revised key are rewritten (dynamic overwrite): their new
-    content is their current rows minus replaced keys plus upsert winners. Returns the table
-    as written.
+    Only partitions holding a revised key are rewritten: their rows of revised keys are
+    replaced by the upsert winners, deleted keys lose their rows. Returns the table as written.
     """
     if as_of is not None:
-        feed = feed.filter(F.col("received_at") <= F.to_timestamp(F.lit(as_of)))
+        feed = feed.filter(F.col("received_at") <= rv.utc_instant(as_of))
     winners = rv.winning_revisions(feed)
-    current = read_partitioned(spark, lake_path)
-    touched = rv.revised_partitions(winners)
-    affected = current.join(touched, [current[k].eqNullSafe(touched[k]) for k in PARTITION_KEYS], "left_semi")
-    new_content = rv.merge_winners(affected, winners)
-    staged = f"{lake_path}.__staged"
-    # The new partitions are staged first: the overwrite then reads a stable copy and never
-    # the files it is replacing.
-    new_content.write.mode("overwrite").parquet(staged)
-    write_partitioned(read_partitioned(spark, staged), lake_path, PARTITION_KEYS, "dynamic")
+    apply_winners(spark, lake_path, winners)
     return read_partitioned(spark, lake_path)
 
 
+def apply_winners(spark: SparkSession, lake_path: str, winners: DataFrame) -> None:
+    """Upserts winning revisions into the lake table by (product, uf, year_month)."""
+    deletes = winners.filter(F.col("op") != "upsert").select(*rv.KEY)
+    upsert_partitions(spark, lake_path, rv.upsert_rows(winners), rv.KEY, PARTITION_KEYS, CANONICAL_SCHEMA, deleted=deletes)
+
+
 def merge_revisions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Published table after merging all restatements received up to ``as_of`` (UTC)."""
     lake = run_dir(spark, "merge-revisions") + "/published"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no cluster: its own disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for stage tables and checkpoints"

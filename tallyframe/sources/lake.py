@@ -175,3 +175,46 @@ def read_csv_stage(
             c = F.when(~c.isin(*null_values), c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition_keys: Sequence[str],
+    schema: T.StructType,
+    deleted: DataFrame | None = None,
+) -> None:
+    """Replaces rows by key in a partitioned table, rewriting only touched partitions.
+
+    Rows of ``path`` whose ``keys`` appear in ``updates`` (or in ``deleted``) are dropped, the
+    update rows are added, and only partitions holding a touched key are rewritten (dynamic
+    overwrite). The new partitions are staged first, so the overwrite never reads the files it
+    replaces, and rerunning the same upsert gives the same table.
+    """
+    touched_keys = updates.select(*keys)
+    if deleted is not None:
+        touched_keys = touched_keys.unionByName(deleted.select(*keys))
+    touched_keys = touched_keys.distinct()
+    touched_parts = touched_keys.select(*partition_keys).distinct()
+    if table_exists(spark, path):
+        current = read_partitioned(spark, path, schema)
+        affected = current.join(
+            touched_parts, [current[k].eqNullSafe(touched_parts[k]) for k in partition_keys], "left_semi"
+        )
+        kept = affected.join(touched_keys, [affected[k].eqNullSafe(touched_keys[k]) for k in keys], "left_anti")
+        new_content = kept.unionByName(updates.select(*schema.names))
+    else:
+        new_content = updates.select(*schema.names)
+    staged = f"{path.rstrip('/')}.__staged"
+    new_content.write.mode("overwrite").parquet(staged)
+    write_partitioned(read_partitioned(spark, staged, schema), path, partition_keys, "dynamic")
