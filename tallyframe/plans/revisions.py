@@ -59,3 +59,20 @@ def merge_revisions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     lake = run_dir(spark, "merge-revisions") + "/published"
     seed_lake(spark, root, lake)
     return merge_into_lake(spark, lake, _feed(spark, root), as_of)
+
+
+# DuckDB statements of the same feed reports, used by the test suite.
+LATE_REVISIONS_SQL = """
+SELECT DISTINCT revision_id, feed_file, revised_at, received_at,
+       (epoch_us(received_at) - epoch_us(revised_at)) / 3600000000.0 AS delay_hours
+FROM volume_revisions
+WHERE (epoch_us(received_at) - epoch_us(revised_at)) / 3600000000.0 > 24
+"""
+
+FEED_FILE_SUMMARY_SQL = """
+WITH d AS (SELECT feed_file, COUNT(*) AS n FROM (SELECT DISTINCT * FROM volume_revisions) GROUP BY feed_file)
+SELECT v.feed_file, COUNT(*) AS rows, COUNT(DISTINCT revision_id) AS revisions, COUNT(*) - ANY_VALUE(d.n) AS repeated,
+       COUNT(*) FILTER (WHERE op NOT IN ('upsert', 'delete')) AS bad_op,
+       MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM volume_revisions v JOIN d USING (feed_file) GROUP BY v.feed_file
+"""

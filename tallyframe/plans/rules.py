@@ -90,3 +90,19 @@ __all__ = [
     "year_month_key",
     "DETAIL_MONTH_COLUMNS",
 ]
+
+
+# DuckDB statements of the same rules over the delivered tables, used by the test suite.
+NORMALIZE_YEAR_SQL = """
+SELECT DISTINCT ano, regexp_replace(CAST(ano AS VARCHAR), '\\.0$', '') AS year FROM parsed_detail
+"""
+
+CLEAN_PRODUCT_LABEL_SQL = """
+SELECT label, replace(replace(label, ' (m3)', ''), ' )', ')') AS product
+FROM (SELECT combustivel AS label FROM parsed_detail UNION SELECT product FROM volume_revisions)
+"""
+
+ROUND_PRECISION_SQL = """
+SELECT DISTINCT volume, round_even(volume * 100000.0, 0) / 100000.0 AS rounded
+FROM published_sales WHERE volume IS NOT NULL
+"""

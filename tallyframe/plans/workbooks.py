@@ -127,3 +127,11 @@ def extract_pivot_totals(
 
 
 __all__ = ["PARSED_DETAIL_SCHEMA", "Window"]
+
+
+# DuckDB statement of the dictionary listing, used by the test suite.
+PIVOT_DICTIONARIES_SQL = """
+SELECT workbook_id, cache_id, field_idx, field_name, (i - 1)::INT AS item_idx, shared_items[i] AS value
+FROM (SELECT DISTINCT ON (workbook_id, cache_id, field_idx) * FROM cache_fields WHERE shared_items IS NOT NULL),
+     generate_series(1, len(shared_items)) AS t(i)
+"""

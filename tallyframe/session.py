@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Partitioned writes are REBALANCE-hinted; without a small floor, adaptive coalescing packs a
+    # small batch touching many partitions into one task that writes every file serially.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
 }
 
 
