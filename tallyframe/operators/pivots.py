@@ -66,12 +66,51 @@ def record_cells(records: DataFrame) -> DataFrame:
     )
 
 
+def field_maps(fields: DataFrame) -> DataFrame:
+    """One row per cache: a map from field position to ``(field_name, shared_items)``."""
+    return (
+        distinct_fields(fields)
+        .groupBy(*CACHE_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("field_idx", F.struct("field_name", "shared_items")))).alias("_fields"))
+    )
+
+
+def decoded_cells(fields: DataFrame, records: DataFrame) -> DataFrame:
+    """Every cell of every record with its field name, decoded value and ``bad_index`` flag.
+
+    Records meet one row per cache (broadcast by adaptive execution when small) and each cell
+    is decoded inside the record's array before the explode, so neither the exploded rows
+    nor copies of a field's dictionary are shuffled or repeated per cell.
+    """
+    joined = records.join(field_maps(fields), CACHE_KEY, "left")
+
+    def pair(c: Column, i: Column) -> Column:
+        f = F.try_element_at(F.col("_fields"), i)
+        items = f["shared_items"]
+        return F.struct(
+            i.alias("field_idx"),
+            c["t"].alias("t"),
+            c["v"].alias("v"),
+            f["field_name"].alias("field_name"),
+            decode_cell(c["t"], c["v"], items).alias("value"),
+            F.coalesce(_out_of_range(c["t"], c["v"], items), F.lit(False)).alias("bad_index"),
+        )
+
+    return joined.select(*CACHE_KEY, "record_idx", F.explode(F.transform("cells", pair)).alias("c")).select(
+        *CACHE_KEY,
+        "record_idx",
+        F.col("c.field_idx").cast("int").alias("field_idx"),
+        "c.t",
+        "c.v",
+        "c.field_name",
+        "c.value",
+        "c.bad_index",
+    )
+
+
 def pivot_records(fields: DataFrame, records: DataFrame) -> DataFrame:
     """Every cell with its record, position and field name, undecoded."""
-    names = distinct_fields(fields).select(*CACHE_KEY, "field_idx", "field_name")
-    return record_cells(records).join(names, [*CACHE_KEY, "field_idx"], "left").select(
-        *CACHE_KEY, "record_idx", "field_idx", "field_name", "t", "v"
-    )
+    return decoded_cells(fields, records).select(*CACHE_KEY, "record_idx", "field_idx", "field_name", "t", "v")
 
 
 def _item_index(v: Column) -> Column:
@@ -95,15 +134,8 @@ def decode_cell(t: Column, v: Column, dictionary: Column) -> Column:
 
 def dictionary_decode(fields: DataFrame, records: DataFrame) -> DataFrame:
     """Every cell decoded through its field's dictionary, with a ``bad_index`` flag."""
-    meta = distinct_fields(fields).select(*CACHE_KEY, "field_idx", "field_name", "shared_items")
-    cells = record_cells(records).join(meta, [*CACHE_KEY, "field_idx"], "left")
-    return cells.select(
-        *CACHE_KEY,
-        "record_idx",
-        "field_idx",
-        "field_name",
-        decode_cell(F.col("t"), F.col("v"), F.col("shared_items")).alias("value"),
-        F.coalesce(_out_of_range(F.col("t"), F.col("v"), F.col("shared_items")), F.lit(False)).alias("bad_index"),
+    return decoded_cells(fields, records).select(
+        *CACHE_KEY, "record_idx", "field_idx", "field_name", "value", "bad_index"
     )
 
 
