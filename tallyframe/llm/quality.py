@@ -58,18 +58,21 @@ class Logistic:
     centre: np.ndarray = field(default_factory=lambda: np.zeros(0))
     spread: np.ndarray = field(default_factory=lambda: np.ones(0))
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 25) -> Logistic:
-        self.centre, self.spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
-        rows = self._rows(x)
+    def fit(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None, steps: int = 25) -> Logistic:
+        """``y`` may be shares; ``weights`` say how often each row counts."""
+        times = np.ones(len(y)) if weights is None else weights
+        self.centre = np.average(x, axis=0, weights=times)
+        self.spread = np.maximum(np.sqrt(np.average((x - self.centre) ** 2, axis=0, weights=times)), 1e-3)
+        rows, positive = self._rows(x), float(times @ y)
         # One imagined document of each kind keeps the odds finite if all labels agree.
-        share = (y.sum() + 1) / (len(y) + 2)
+        share = (positive + 1) / (times.sum() + 2)
         self.weights = np.zeros(rows.shape[1])
         self.weights[-1] = math.log(share / (1 - share))
         ridge = np.diag([self.penalty] * (rows.shape[1] - 1) + [1e-6])
-        for _ in range(steps if 0 < y.sum() < len(y) else 0):
+        for _ in range(steps if 0 < positive < times.sum() else 0):
             p = _share(rows @ self.weights)
-            gradient = rows.T @ (y - p) - ridge @ self.weights
-            step = np.linalg.solve((rows * (p * (1 - p) + 1e-9)[:, None]).T @ rows + ridge, gradient)
+            gradient = rows.T @ (times * (y - p)) - ridge @ self.weights
+            step = np.linalg.solve((rows * (times * p * (1 - p) + 1e-9)[:, None]).T @ rows + ridge, gradient)
             self.weights += step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
             if np.abs(step).max() < 1e-5:
                 break
