@@ -30,10 +30,6 @@ def frequent_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -
     Counts come from a partial (map-side) hash aggregate, so they are exact: well inside any
     heavy-hitter error bound, and a hot key costs one row per task before the shuffle.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_j", F.lit(0))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count_estimate")).withColumn("_j", F.lit(0))
-    return (
-        counts.join(total, "_j")
-        .filter(F.col("count_estimate") >= F.col("_n") * F.lit(min_share))
-        .select(*keys, "count_estimate")
-    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count_estimate"))
+    return counts.filter(F.col("count_estimate") >= total * F.lit(min_share))

@@ -195,15 +195,22 @@ def decode_records(
     )
 
 
-def bad_caches(records: DataFrame, fields: DataFrame) -> DataFrame:
-    """Caches with at least one dictionary index outside its field's dictionary."""
-    layouts = cache_layouts(fields, {})
-    return (
-        records.join(layouts.select(*CACHE_KEY, "_sizes"), CACHE_KEY, "inner")
-        .filter(record_has_bad_index(F.col("cells"), F.col("_sizes")))
-        .select(*CACHE_KEY)
-        .distinct()
-    )
+def decode_sources(sources: DataFrame, fields: DataFrame, records: DataFrame) -> DataFrame:
+    """Decoded records of the caches behind ``sources`` (workbook_id, sheet, cache_id)."""
+    return decode_records(records.join(sources.select(*CACHE_KEY).distinct(), CACHE_KEY, "left_semi"), fields)
+
+
+def quarantined_sources(sources: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Sources whose cache has an index outside its dictionary, with the reason."""
+    bad = decoded.filter("_bad").select(*CACHE_KEY).distinct()
+    return sources.join(bad, CACHE_KEY, "left_semi").select("workbook_id", "sheet", F.lit("bad_index").alias("reason"))
+
+
+def detail_of_sources(sources: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Wide detail rows of the sources that are not quarantined, one per record."""
+    bad = decoded.filter("_bad").select(*CACHE_KEY).distinct()
+    good = decoded.join(bad, CACHE_KEY, "left_anti")
+    return good.join(sources, CACHE_KEY, "inner").select("workbook_id", "sheet", "record_idx", *DETAIL_COLUMNS)
 
 
 def extract_detail(
@@ -215,10 +222,7 @@ def extract_detail(
     outside its dictionary gives no rows (see ``extract_quarantine``).
     """
     sources = pick_pivots(catalog, pivot_name, sheet).select("workbook_id", "sheet", "cache_id")
-    decoded = decode_records(records.join(sources.select(*CACHE_KEY).distinct(), CACHE_KEY, "left_semi"), fields)
-    bad = decoded.filter("_bad").select(*CACHE_KEY).distinct()
-    good = decoded.join(bad, CACHE_KEY, "left_anti")
-    return good.join(sources, CACHE_KEY, "inner").select("workbook_id", "sheet", "record_idx", *DETAIL_COLUMNS)
+    return detail_of_sources(sources, decode_sources(sources, fields, records))
 
 
 def extract_quarantine(
@@ -226,5 +230,4 @@ def extract_quarantine(
 ) -> DataFrame:
     """Sources left out of the detail extraction, with the reason ('bad_index')."""
     sources = pick_pivots(catalog, pivot_name, sheet).select("workbook_id", "sheet", "cache_id")
-    bad = bad_caches(records.join(sources.select(*CACHE_KEY).distinct(), CACHE_KEY, "left_semi"), fields)
-    return sources.join(bad, CACHE_KEY, "left_semi").select("workbook_id", "sheet", F.lit("bad_index").alias("reason"))
+    return quarantined_sources(sources, decode_sources(sources, fields, records))

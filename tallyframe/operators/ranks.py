@@ -13,43 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 128
-
-
-def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), ranges: int = RANGES) -> DataFrame:
+def value_ranks(
+    df: DataFrame, value: str, groups: Sequence[str] = (), ranges: int | None = None, weight: str | None = None
+) -> DataFrame:
     """Per group and distinct non-null value: ``_count``, ``_before`` (rows with a smaller
-    value in the group) and ``_n`` (the group's rows)."""
-    g = [*groups, "_g"]
-    vc = (
-        df.filter(F.col(value).isNotNull())
-        .withColumn("_g", F.lit(0))
-        .groupBy(*g, value)
-        .agg(F.count(F.lit(1)).alias("_count"))
-    )
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = vc.groupBy(*g).agg(F.percentile_approx(value, probs, 1000).alias("_bounds"))
-    bucketed = vc.join(bounds, g).select(
-        *g, value, "_count", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_range")
+    value in the group) and ``_n`` (the group's rows).
+
+    ``weight`` is a column that says how many rows a row stands for. There are as many
+    ``ranges`` as the session has shuffle partitions, unless told otherwise.
+    """
+    ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(rows.alias("_count"))
+    cuts = F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 1000)
+    if groups:
+        bounded = counts.join(counts.groupBy(*groups).agg(cuts.alias("_bounds")), list(groups))
+    else:
+        bounded = counts.withColumn("_bounds", counts.agg(cuts).scalar())
+    bucketed = bounded.select(
+        *groups, value, "_count", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_range")
     )
-    per_range = bucketed.groupBy(*g, "_range").agg(F.sum("_count").alias("_rc"))
-    ordered = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = bucketed.groupBy(*groups, "_range").agg(F.sum("_count").alias("_rc"))
+    ordered = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        *g,
+        *groups,
         "_range",
         F.coalesce(F.sum("_rc").over(ordered), F.lit(0)).alias("_offset"),
-        F.sum("_rc").over(Window.partitionBy(*g)).alias("_n"),
-    )
-    inside = Window.partitionBy(*g, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        bucketed.join(offsets, [*g, "_range"])
-        .select(
-            *groups,
-            value,
-            "_count",
-            (F.col("_offset") + F.coalesce(F.sum("_count").over(inside), F.lit(0))).alias("_before"),
-            "_n",
-        )
+        F.sum("_rc").over(Window.partitionBy(*groups)).alias("_n"),
     )
+    inside = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum("_count").over(inside), F.lit(0))
+    return bucketed.join(offsets, [*groups, "_range"]).select(*groups, value, "_count", before.alias("_before"), "_n")
 
 
 def average_rank(before: str = "_before", count: str = "_count") -> Column:
@@ -57,13 +51,15 @@ def average_rank(before: str = "_before", count: str = "_count") -> Column:
     return F.col(before) + (F.col(count) + 1) / 2.0
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at 0-based position p·(n−1).
 
     One row per group and probability: ``(groups..., p, value)``. Groups without values give
     no rows.
     """
-    ranked = value_ranks(df, value, groups)
+    ranked = value_ranks(df, value, groups, weight=weight)
     targets = F.transform(
         F.array(*[F.lit(float(p)) for p in probs]),
         lambda p: F.struct(

@@ -5,9 +5,10 @@ Unpivots compile to one ``Expand`` inside a codegen stage: no shuffle, no Python
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,7 @@ from tallyframe.schema import (
     ALL_PRODUCTS,
     ALL_STATES,
     CANONICAL_SCHEMA,
+    DEFAULT_RUN_TS,
     DETAIL_MONTH_COLUMNS,
     MONTH_NUMBERS,
     PARSED_RENAMES,
@@ -107,38 +109,63 @@ def enforce_schema(df: DataFrame, schema: T.StructType = CANONICAL_SCHEMA) -> Da
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def month_key_column(year: Column, month_label: Column) -> Column:
-    """Period key from a year cell and a month label."""
-    return year_month_key(normalize_year(year), month_number(month_label))
+@dataclass(frozen=True)
+class WideLayout:
+    """Where a wide table keeps what: its columns, and the month number of each value column.
 
+    ``unit`` is a column of the table, or with ``fixed_unit`` the one unit of all its rows.
+    ``steps`` are applied in order to the long canonical rows, before they are stamped.
+    """
+
+    product: str
+    year: str
+    state: str
+    months: Mapping[str, str]
+    unit: str | None = None
+    fixed_unit: str | None = None
+    clean_labels: bool = True
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+
+DETAIL_LAYOUT = WideLayout("combustivel", "ano", "estado", dict(zip(DETAIL_MONTH_COLUMNS, MONTH_NUMBERS)), unit="unidade")
 
-def clean_detail_rows(detail: DataFrame, run_ts: str = "2024-06-30 12:00:00", keep: Sequence[str] = ("source",)) -> DataFrame:
-    """Wide parsed detail to the canonical long fact, keeping the ``keep`` columns in front.
 
-    Each input row gives twelve rows (repeated input rows each give their own), ``total`` and
-    ``regiao`` are dropped, the year loses its ``.0``, the product label is cleaned and every
-    row is stamped with the run's one load time. The whole chain is one projection over one
-    ``Expand``: no shuffle.
+def clean_detail_rows(
+    detail: DataFrame,
+    run_ts: str = DEFAULT_RUN_TS,
+    keep: Sequence[str] = ("source",),
+    layout: WideLayout = DETAIL_LAYOUT,
+) -> DataFrame:
+    """Wide detail to the canonical long fact, keeping the ``keep`` columns in front.
+
+    Each input row gives one row per month column (repeated input rows each give their own),
+    other columns are dropped, the year loses its ``.0``, the product label is cleaned and
+    every row is stamped with the run's one load time. The whole chain is one projection over
+    one ``Expand``: no shuffle.
     """
-    long = unpivot_columns(
-        detail.select(*keep, "combustivel", "ano", "estado", "unidade", *DETAIL_MONTH_COLUMNS),
-        [*keep, "combustivel", "ano", "estado", "unidade"],
-        dict(zip(DETAIL_MONTH_COLUMNS, MONTH_NUMBERS)),
-        "month",
-        "volume",
+    ids = {"product": layout.product, "year": layout.year, "uf": layout.state}
+    unit = F.lit(layout.fixed_unit) if layout.unit is None else F.col(f"`{layout.unit}`")
+    wide = detail.select(
+        *keep,
+        *[F.col(f"`{column}`").alias(name) for name, column in ids.items()],
+        unit.cast("string").alias("unit"),
+        *[F.col(f"`{column}`") for column in layout.months],
     )
-    return long.select(
+    long = unpivot_columns(wide, [*keep, *ids, "unit"], layout.months, "month", "volume")
+    rows = long.select(
         *keep,
-        year_month_key(normalize_year("ano"), F.col("month")).alias("year_month"),
-        F.col("estado").cast("string").alias("uf"),
-        clean_product_label("combustivel").alias("product"),
-        F.col("unidade").cast("string").alias("unit"),
+        year_month_key(normalize_year("year"), F.col("month")).alias("year_month"),
+        F.col("uf").cast("string").alias("uf"),
+        (clean_product_label("product") if layout.clean_labels else F.col("product")).alias("product"),
+        "unit",
         F.col("volume").cast("double").alias("volume"),
-        run_timestamp(run_ts).alias("created_at"),
     )
+    for step in layout.steps:
+        rows = step(rows)
+    return rows.withColumn("created_at", run_timestamp(run_ts))
 
 
-def clean_totals_rows(totals: DataFrame, run_ts: str = "2024-06-30 12:00:00", keep: Sequence[str] = ("source",)) -> DataFrame:
+def clean_totals_rows(totals: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep: Sequence[str] = ("source",)) -> DataFrame:
     """Wide displayed totals to canonical total rows labelled all states, all products.
 
     A source's shown years are the year columns non-null in at least one of its rows; the

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import clean_product_label, exact_sum
-from tallyframe.schema import CANONICAL_COLUMNS, TOTALS_UNIT
+from tallyframe.schema import TOTALS_UNIT
 
 KEY = ["product", "uf", "year_month"]
 
@@ -67,19 +67,6 @@ def upsert_rows(winners: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(published: DataFrame, winners: DataFrame) -> DataFrame:
-    """The published table after applying the winners: rows of revised keys are replaced by
-    the upsert winner (if any); other rows stay unchanged. Keys compare exactly, so a null
-    key part never matches a revision."""
-    kept = published.join(winners.select(*KEY), KEY, "left_anti")
-    return kept.select(*CANONICAL_COLUMNS).unionByName(upsert_rows(winners))
-
-
-def revised_partitions(winners: DataFrame) -> DataFrame:
-    """Lake partitions (product, year_month) holding at least one revised key."""
-    return winners.select("product", "year_month").distinct()
-
-
 def late_revisions(feed: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     """Revisions received more than ``max_delay_hours`` after they were made."""
     delay = (F.unix_micros("received_at") - F.unix_micros("revised_at")) / F.lit(3_600_000_000.0)

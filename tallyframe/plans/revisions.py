@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import revisions as rv
 from tallyframe.schema import CANONICAL_SCHEMA, PARTITION_KEYS
 from tallyframe.session import run_dir
-from tallyframe.sources.lake import read_partitioned, upsert_partitions
+from tallyframe.sources.lake import materialised, read_partitioned, upsert_partitions
 from tallyframe.plans.lake import seed_lake
 from tallyframe.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def merge_into_lake(spark: SparkSession, lake_path: str, feed: DataFrame, as_of:
     """
     if as_of is not None:
         feed = feed.filter(F.col("received_at") <= rv.utc_instant(as_of))
-    winners = rv.winning_revisions(feed)
+    winners = materialised(rv.winning_revisions(feed), run_dir(spark, "winners"))
     apply_winners(spark, lake_path, winners)
     return read_partitioned(spark, lake_path)
 

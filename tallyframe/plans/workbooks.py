@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import pivots as pv
 from tallyframe.operators import sheets as sh
-from tallyframe.schema import DEFAULT_PIVOT, DEFAULT_SHEET, DETAIL_COLUMNS, PARSED_DETAIL_SCHEMA
+from tallyframe.schema import DEFAULT_PIVOT, DEFAULT_SHEET, DETAIL_COLUMNS
 from tallyframe.session import run_dir
-from tallyframe.sources.lake import write_csv_by
+from tallyframe.sources.lake import materialised, write_csv_by
 from tallyframe.sources.tables import read_table
 
 
@@ -26,8 +26,24 @@ def workbook_scan(spark: SparkSession, root: str, sheet: str = DEFAULT_SHEET) ->
     )
 
 
-def pivot_lookup(spark: SparkSession, root: str, pivot_name: str = DEFAULT_PIVOT, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Per delivered workbook: the pivot with exactly this name on this sheet, or ``found`` false."""
+def pivot_lookup(
+    spark: SparkSession,
+    root: str,
+    pivot_name: str = DEFAULT_PIVOT,
+    sheet: str = DEFAULT_SHEET,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Per delivered workbook: the pivot with exactly this name on this sheet, or ``found`` false.
+
+    Workbooks lacking it are also written as an error report (see ``report_missing``).
+    """
+    lookup = find_pivots(spark, root, pivot_name, sheet)
+    report_missing(lookup, pivot_name, report_path or run_dir(spark, "missing-pivots"))
+    return lookup
+
+
+def find_pivots(spark: SparkSession, root: str, pivot_name: str, sheet: str | None) -> DataFrame:
+    """Each delivered workbook with its pivots of this name, or with ``found`` false."""
     picked = pv.pick_pivots(read_table(spark, root, "pivot_catalog"), pivot_name, sheet)
     return delivered_ids(spark, root).join(picked, "workbook_id", "left").select(
         "workbook_id",
@@ -39,9 +55,10 @@ def pivot_lookup(spark: SparkSession, root: str, pivot_name: str = DEFAULT_PIVOT
     )
 
 
-def missing_pivot_report(lookup: DataFrame) -> list:
-    """Ids of workbooks lacking the pivot: a bounded list for the run's error report."""
-    return [r[0] for r in lookup.filter(~F.col("found")).select("workbook_id").collect()]
+def report_missing(lookup: DataFrame, pivot_name: str, path: str) -> None:
+    """Writes the error report: one row per workbook without the pivot."""
+    missing = lookup.filter(~F.col("found")).select("workbook_id", F.lit(pivot_name).alias("pivot_name"))
+    missing.write.mode("overwrite").parquet(path)
 
 
 def pivot_dictionaries(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +101,21 @@ def extract_pivot_detail(
     spark: SparkSession, root: str, pivot_name: str = DEFAULT_PIVOT, stage_path: str | None = None
 ) -> DataFrame:
     """Decoded wide detail of every pivot with this name, written to the parsed stage as one
-    CSV per source (replacing older files of that source) and returned as decoded."""
-    rows = detail_rows(spark, root, pivot_name)
-    path = stage_path or run_dir(spark, "parsed-detail")
+    CSV per source (replacing older files of that source) and returned as decoded.
+
+    Records are decoded once, into a table that the sources left out, the CSV files and the
+    result come from. Next to the stage lie two reports: ``.quarantine`` has the sources left
+    out, with the reason, and ``.missing`` the workbooks without such a pivot.
+    """
+    path = (stage_path or run_dir(spark, "parsed-detail")).rstrip("/")
+    sources = pv.pick_pivots(read_table(spark, root, "pivot_catalog"), pivot_name).select("workbook_id", "sheet", "cache_id")
+    decoded = materialised(
+        pv.decode_sources(sources, read_table(spark, root, "cache_fields"), read_table(spark, root, "cache_records")),
+        f"{path}.decoded",
+    )
+    pv.quarantined_sources(sources, decoded).write.mode("overwrite").parquet(f"{path}.quarantine")
+    report_missing(find_pivots(spark, root, pivot_name, None), pivot_name, f"{path}.missing")
+    rows = pv.detail_of_sources(sources, decoded)
     staged = rows.withColumn("source", source_name("workbook_id", "sheet")).select("source", "record_idx", *DETAIL_COLUMNS)
     write_csv_by(staged, path, "source")
     return rows
@@ -126,9 +155,6 @@ def extract_pivot_totals(
     return rows
 
 
-__all__ = ["PARSED_DETAIL_SCHEMA", "Window"]
-
-
 # DuckDB statement of the dictionary listing, used by the test suite.
 PIVOT_DICTIONARIES_SQL = """
 SELECT workbook_id, cache_id, field_idx, field_name, (i - 1)::INT AS item_idx, shared_items[i] AS value

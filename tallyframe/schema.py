@@ -33,16 +33,7 @@ MONTH_NUMBERS = [f"{m:02d}" for m in range(1, 13)]
 # Month value columns of the wide parsed detail, m01 to m12.
 DETAIL_MONTH_COLUMNS = [f"m{m}" for m in MONTH_NUMBERS]
 
-# Pivot-cache / workbook header names and the canonical names they take.
-HEADER_RENAMES = {
-    "COMBUSTÍVEL": "product",
-    "ANO": "year",
-    "REGIÃO": "region",
-    "ESTADO": "uf",
-    "UNIDADE": "unit",
-}
-
-# The same renames for the lower-case, accent-free headers of the parsed stage.
+# Headers of the parsed stage and the canonical names they take.
 PARSED_RENAMES = {
     "combustivel": "product",
     "ano": "year",

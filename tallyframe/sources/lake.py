@@ -137,6 +137,23 @@ def write_csv_by(df: DataFrame, path: str, by: str = "source", null_value: str =
     )
 
 
+def other_header_orders(spark: SparkSession, path: str, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files whose header has exactly ``names``, but in another order, by that order."""
+    words = F.split("value", ",")
+    usual = F.lit(",".join(names))
+    headers = (
+        spark.read.text(path)
+        .where((F.col("value") != usual) & (F.array_sort(words) == F.array(*[F.lit(n) for n in sorted(names)])))
+        .select("value", "_metadata.file_path")
+        .distinct()
+        .collect()
+    )
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for header, file in headers:
+        orders.setdefault(tuple(header.split(",")), []).append(file_system_path(spark, file))
+    return orders
+
+
 def read_csv_stage(
     spark: SparkSession,
     path: str,
@@ -144,30 +161,48 @@ def read_csv_stage(
     partition_column: str | None = "source",
     null_values: Sequence[str] = ("NULL", ""),
 ) -> DataFrame:
-    """Reads stage CSV files with a header, checking each file's header against ``schema``.
+    """Reads stage CSV files with a header, matching columns by name.
 
-    Every column is read as text first; a file whose header does not name exactly the
-    schema's columns is refused with an error naming the file (Spark's header check). The
+    Every column is read as text first. Files that name the schema's columns in another order
+    are read by their own order; a file whose header does not name exactly these columns is
+    refused with an error naming the file (Spark's header check). The
     listed ``null_values`` become null, then numbers are cast with ANSI casts, so text that
     is not a number fails instead of turning into null.
     """
     data_fields = [f for f in schema.fields if f.name != partition_column]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in data_fields])
-    if partition_column:
-        text_schema = text_schema.add(T.StructField(partition_column, T.StringType()))
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    names = [f.name for f in data_fields]
+
+    def read(order: Sequence[str], paths: str | list[str]) -> DataFrame:
+        text_schema = T.StructType([T.StructField(name, T.StringType()) for name in order])
+        if partition_column:
+            text_schema = text_schema.add(T.StructField(partition_column, T.StringType()))
+        return (
+            spark.read.schema(text_schema)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST")
+            .option("encoding", "UTF-8")
+            .option("basePath", path)
+            .csv(paths)
+        )
+
+    raw = None
+    orders = other_header_orders(spark, path, names)
+    if orders:
+        files = {file_system_path(spark, r[0]) for r in spark.read.text(path).select("_metadata.file_path").distinct().collect()}
+        moved = {file for own in orders.values() for file in own}
+        groups = {tuple(names): sorted(files - moved), **orders}
+        for order, own in groups.items():
+            if own:
+                part = read(order, own)
+                raw = part if raw is None else raw.unionByName(part)
+    else:
+        raw = read(names, path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -185,6 +220,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def materialised(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` and reads it back, so later uses don't compute it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system_path(spark: SparkSession, uri: str) -> str:
+    """A file's URI, as ``_metadata.file_path`` gives it, as a path that can be read."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+
+
+def partition_folders(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The partition key values that have rows, each with the URI of its folder."""
+    rows = spark.read.schema(schema).parquet(path)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+    return rows.select(*keys, folder.alias("folder")).distinct()
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -200,7 +254,12 @@ def upsert_partitions(
     update rows are added, and only partitions holding a touched key are rewritten (dynamic
     overwrite). The new partitions are staged first, so the overwrite never reads the files it
     replaces, and rerunning the same upsert gives the same table.
+
+    A dynamic overwrite leaves partitions alone that get no rows. Those that lose all their
+    rows are therefore overwritten one by one with an empty file.
     """
+    emptied: list[str] = []
+    staged = f"{path.rstrip('/')}.__staged"
     touched_keys = updates.select(*keys)
     if deleted is not None:
         touched_keys = touched_keys.unionByName(deleted.select(*keys))
@@ -212,9 +271,16 @@ def upsert_partitions(
             touched_parts, [current[k].eqNullSafe(touched_parts[k]) for k in partition_keys], "left_semi"
         )
         kept = affected.join(touched_keys, [affected[k].eqNullSafe(touched_keys[k]) for k in keys], "left_anti")
-        new_content = kept.unionByName(updates.select(*schema.names))
+        new_content = materialised(kept.unionByName(updates.select(*schema.names)), staged)
+        folders = partition_folders(spark, path, partition_keys, schema)
+        filled = new_content.select(*partition_keys).distinct()
+        lost = folders.join(touched_parts, [folders[k].eqNullSafe(touched_parts[k]) for k in partition_keys], "left_semi")
+        lost = lost.join(filled, [lost[k].eqNullSafe(filled[k]) for k in partition_keys], "left_anti")
+        # One name per folder of the table, whatever its rows.
+        emptied = [r.folder for r in lost.select("folder").collect()]
     else:
-        new_content = updates.select(*schema.names)
-    staged = f"{path.rstrip('/')}.__staged"
-    new_content.write.mode("overwrite").parquet(staged)
-    write_partitioned(read_partitioned(spark, staged, schema), path, partition_keys, "dynamic")
+        new_content = materialised(updates.select(*schema.names), staged)
+    write_partitioned(new_content, path, partition_keys, "dynamic")
+    no_rows = new_content.drop(*partition_keys).limit(0)
+    for folder in emptied:
+        no_rows.write.mode("overwrite").parquet(file_system_path(spark, folder))

@@ -18,7 +18,7 @@ from tallyframe.operators import revisions as rv
 from tallyframe.plans.lake import seed_lake
 from tallyframe.schema import CANONICAL_SCHEMA, DEFAULT_PIVOT, DETAIL_COLUMNS, PARTITION_KEYS
 from tallyframe.session import run_dir
-from tallyframe.sources.lake import read_partitioned, upsert_partitions, write_partitioned
+from tallyframe.sources.lake import materialised, read_partitioned, table_exists, upsert_partitions
 from tallyframe.sources.tables import read_table
 
 LATEST_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """A delivered table read as a stream of its files in the landing folder ``root``
     (``<name>.parquet`` and later deliveries ``<name>*.parquet``), oldest first."""
     schema = read_table(spark, root, name).schema
@@ -71,10 +71,15 @@ def latest_revisions_stream(feed: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, path: str):
-    """A ``foreachBatch`` sink that upserts updated winners into a table partitioned like the lake."""
+    """A ``foreachBatch`` sink that upserts updated winners into a table partitioned like the lake.
+
+    The batch is written first: an upsert uses it several times, and each use would run the
+    stateful plan again.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, path, batch.select(*LATEST_SCHEMA.names), rv.KEY, PARTITION_KEYS, LATEST_SCHEMA)
+        winners = materialised(batch.select(*LATEST_SCHEMA.names), f"{path}.batches/batch={batch_id}")
+        upsert_partitions(spark, path, winners, rv.KEY, PARTITION_KEYS, LATEST_SCHEMA)
 
     return sink
 
@@ -107,7 +112,8 @@ def revision_counts_hourly(spark: SparkSession, root: str, work: str | None = No
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.date_format(rv.utc_wall_clock(F.col("window_start")), "yyyy-MM-dd"))
-        upsert_partitions(spark, path, rows, ["day", "window_start"], ["day"], HOURLY_SCHEMA)
+        counts = materialised(rows.select(*HOURLY_SCHEMA.names), f"{work}/batches/batch={batch_id}")
+        upsert_partitions(spark, path, counts, ["day", "window_start"], ["day"], HOURLY_SCHEMA)
 
     q = (
         hourly_counts_stream(read_stream(spark, root, "volume_revisions"))
@@ -122,15 +128,19 @@ def revision_counts_hourly(spark: SparkSession, root: str, work: str | None = No
 
 
 def apply_revisions_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The published table kept current by the restatement stream (upserts and deletes by key)."""
+    """The published table kept current by the restatement stream (upserts and deletes by key).
+
+    A restart with the same ``work`` folder goes on with the table as the last run left it:
+    the delivered table is copied only until one copy is complete.
+    """
     work = work or run_dir(spark, "apply-revisions")
     lake = f"{work}/published"
-    seed_lake(spark, root, lake)
+    if not table_exists(spark, f"{work}/seeded/_SUCCESS"):
+        seed_lake(spark, root, lake)
+        spark.range(1).write.mode("overwrite").parquet(f"{work}/seeded")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        winners = f"{work}/winners/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(winners)
-        staged = spark.read.parquet(winners)
+        staged = materialised(batch, f"{work}/winners/batch={batch_id}")
         deletes = staged.filter(F.col("op") != "upsert").select(*rv.KEY)
         upsert_partitions(spark, lake, rv.upsert_rows(staged), rv.KEY, PARTITION_KEYS, CANONICAL_SCHEMA, deleted=deletes)
 
@@ -196,5 +206,3 @@ def pv_detail_schema(spark: SparkSession, root: str) -> T.StructType:
     ] + [T.StructField(c, T.DoubleType() if c in ("ano", "total") or c.startswith("m") else T.StringType()) for c in DETAIL_COLUMNS]
     return T.StructType(fields)
 
-
-__all__ = ["write_partitioned"]

@@ -57,13 +57,13 @@ def test_clean_detail_keeps_nulls_zeros_and_repeats(spark):
         ("s1", "GASOLINA (m3)", 2015.0, "R", "UF1", "m3", *months, 11.0),
         ("s1", "ÓLEO (OUTROS )", None, "R", "UF2", "m3", *([0.0] * 12), 0.0),
     ]
-    out = clean_detail_rows(_detail(spark, rows), "2020-12-25 17:05:55").collect()
+    out = clean_detail_rows(_detail(spark, rows), "2023-03-01 08:30:00").collect()
     assert len(out) == 36
     assert {r.product for r in out} == {"GASOLINA", "ÓLEO (OUTROS)"}
     assert sum(1 for r in out if r.volume is None) == 2
     assert {r.year_month for r in out if r.uf == "UF2"} == {None}
     assert {r.year_month for r in out if r.uf == "UF1"} == {f"2015-{m:02d}" for m in range(1, 13)}
-    assert {r.created_at for r in out} == {dt.datetime(2020, 12, 25, 17, 5, 55)}
+    assert {r.created_at for r in out} == {dt.datetime(2023, 3, 1, 8, 30)}
 
 
 def test_clean_totals_only_shown_years_and_zero_fill(spark):
