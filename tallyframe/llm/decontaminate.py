@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, table
+from tallyframe.llm.common import column_function, free_name, table
 
 # Bytes that end a word (all ASCII but letters and digits) become spaces, A-Z lower case.
 NORMALISE = bytes(
@@ -233,8 +233,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` with the items' passages cut from the texts; texts that are mostly such go."""
-    found = decontaminate(docs, items, into="_found")
-    clean = found.where("_found.n_hit = 0 OR _found.clean IS NOT NULL")
-    text = F.col("_found.clean")
-    length = F.when(F.col("_found.n_hit") > 0, F.length(text)).otherwise(F.col("n_chars"))
+    into = free_name(docs, "contamination")
+    hits, text = F.col(into)["n_hit"], F.col(into)["clean"]
+    clean = decontaminate(docs, items, into=into).where((hits == 0) | text.isNotNull())
+    length = F.when(hits > 0, F.length(text)).otherwise(F.col("n_chars"))
     return clean.withColumns({"text": text, "n_chars": length.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)

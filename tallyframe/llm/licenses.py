@@ -96,13 +96,16 @@ class NoticeIndex:
                 windows = hashed[size][np.minimum(block[:, None] + np.arange(length), len(hashed[size]) - 1)]
                 keys = self._keys(windows)
                 for name, wanted, bands in notices:
-                    best = (0.0, 0)
+                    best = (0.0, 0, 0)
                     for k in np.flatnonzero(np.isin(keys, np.array(list(bands), np.uint64)).any(axis=1)):
                         start = max(0, int(block[k]) - length // 4)
                         around = hashed[size][start : int(block[k]) + length + length // 4]
-                        best = max(best, (float(np.isin(wanted, around).mean()), -int(block[k])))
+                        shared = np.flatnonzero(np.isin(around, wanted))
+                        if len(shared):
+                            held = float(np.isin(wanted, around).mean())
+                            best = max(best, (held, -start - int(shared[0]), int(shared[-1] - shared[0]) + size))
                     if best[0] >= self.containment:
-                        yield name, -best[1], length + size - 1, best[0]
+                        yield name, -best[1], best[2], best[0]
 
 
 def find_notices(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import staged, table
+from tallyframe.llm.common import free_name, staged, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -132,5 +132,6 @@ def take_mix(docs: DataFrame) -> DataFrame:
 
     Rows with a null ``doc_id`` are taken 0 times, as nothing could name them.
     """
-    taken = mix(docs.where("doc_id IS NOT NULL"), cycling_weight()).select("doc_id", "taken")
-    return docs.join(taken, "doc_id", "left").select(*docs.columns, F.coalesce("taken", F.lit(0)).alias("taken"))
+    into = free_name(docs, "taken")
+    mixed = mix(docs.where("doc_id IS NOT NULL"), cycling_weight()).groupBy("doc_id").agg(F.max("taken").alias(into))
+    return docs.join(mixed, "doc_id", "left").select(*docs.columns, F.coalesce(into, F.lit(0)).alias(into))

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, expand_rows, table
+from tallyframe.llm.common import column_function, expand_rows, free_name, table
 from tallyframe.llm.decontaminate import normalise
 
 # A unit ends with its line or with a sentence: one mark after a word, then white space.
@@ -108,11 +108,12 @@ def remove_repeats(
         return cut(body, spans) if spans else body, spans, sum(end - start for start, end in spans)
 
     cleaned = column_function(clean, f"struct<text:string,spans:{SPANS},n_removed:bigint>")
-    joined = docs.join(repeats.select(F.col("key").alias("_key"), F.col("repeats").alias("_repeats")), F.col(key) == F.col("_key"), "left")
-    result = joined.withColumn("_clean", cleaned(text, "_repeats"))
-    return result.withColumns({text: F.col("_clean.text"), into: F.struct("_clean.spans", "_clean.n_removed")}).select(
-        *docs.columns, into
-    )
+    own, found = free_name(docs, "repeats_key"), free_name(docs, "repeats_found")
+    right = repeats.select(F.col("key").alias(own), F.col("repeats").alias(found))
+    result = docs.join(right, F.col(key) == F.col(own), "left").withColumn(found, cleaned(text, found))
+    removed = F.struct(F.col(found)["spans"].alias("spans"), F.col(found)["n_removed"].alias("n_removed"))
+    kept = [c for c in docs.columns if c != into]
+    return result.withColumns({text: F.col(found)["text"], into: removed}).select(*kept, into)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +124,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut; a document that has nothing else left goes."""
-    found = remove_repeats(docs, into="_repeats")
-    left = found.where("_repeats.n_removed = 0 OR trim(text) <> ''")
-    length = F.when(F.col("_repeats.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    into = free_name(docs, "repeats")
+    found = remove_repeats(docs, into=into)
+    cut_off = F.col(into)["n_removed"] > 0
+    left = found.where(~cut_off | (F.trim("text") != ""))
+    length = F.when(cut_off, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, table
+from tallyframe.llm.common import column_function, free_name, table
 
 MARKS = re.compile(rb"[!-/:-@\[-`{-~]{2,}(?:\s|$)")
 BARE_MARKS = re.compile(rb"(?:^|\s)[!-/:-@\[-`{-~]+(?=\s|$)")
@@ -166,7 +166,8 @@ def fit_quality(
     wanted = F.broadcast(known.unionByName(pool.join(known, "doc_id", "left_anti")))
     looks = column_function(lambda *row: (text_view(row[0]), metadata_view(*row[1:])), "struct<content:array<double>,metadata:array<double>>")
     rows = (
-        docs.join(wanted, "doc_id")
+        docs.select("doc_id", "text", "lang", "source", "n_chars")
+        .join(wanted, "doc_id")
         .select("quality", looks("text", "lang", "source", "n_chars").alias("views"))
         .select("quality", "views.*")
         .toPandas()
@@ -204,5 +205,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those more likely bad than good."""
-    scored = score_quality(docs, fit_quality(docs, labels), "_score")
-    return scored.where("_score >= 0.5").select(docs.columns)
+    into = free_name(docs, "quality_score")
+    scored = score_quality(docs, fit_quality(docs, labels), into)
+    return scored.where(F.col(into) >= 0.5).select(docs.columns)
