@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.pivots import CACHE_KEY, cache_layouts, distinct_fields, record_has_bad_index
+from tallyframe.functions import exact_sum, round_half_even
+from tallyframe.operators.pivots import CACHE_KEY, cache_layouts, record_has_bad_index
 
 
 def duplicate_deliveries(files: DataFrame) -> DataFrame:
@@ -48,6 +49,30 @@ def cache_health(fields: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_restatements(files: DataFrame, detail: DataFrame, precision: int = 5) -> DataFrame:
+    """Figures of a delivery that differ from those of the latest earlier one with the same key.
+
+    ``detail``: canonical long rows with their ``workbook_id``. A figure is the exact sum of a
+    delivery's volumes for a product, state and month, so windows hold one row per delivery.
+    """
+    key = ["product", "uf", "year_month"]
+    arrived = files.groupBy("workbook_id").agg(F.min("arrived_at").alias("arrived_at"))
+    figures = detail.dropna(subset=key).groupBy("workbook_id", *key).agg(exact_sum("volume").alias("volume")).join(arrived, "workbook_id")
+    order = Window.partitionBy(*key).orderBy("arrived_at", "workbook_id")
+    before = {c: F.lag(c).over(order) for c in ("workbook_id", "volume")}
+    paired = figures.withColumns({f"previous_{c}": column for c, column in before.items()})
+    same = round_half_even("volume", precision).eqNullSafe(round_half_even("previous_volume", precision))
+    return paired.where(F.col("previous_workbook_id").isNotNull() & ~same).select(
+        *key,
+        "workbook_id",
+        "arrived_at",
+        "volume",
+        "previous_workbook_id",
+        "previous_volume",
+        (F.col("volume") - F.col("previous_volume")).alias("delta"),
+    )
+
+
 def quarantine_workbooks(
     files: DataFrame, catalog: DataFrame, fields: DataFrame, records: DataFrame, pivot_name: str
 ) -> DataFrame:
@@ -88,7 +113,7 @@ def workbook_field_layouts(fields: DataFrame) -> DataFrame:
     Per-layout sets are built from exploded names with ``collect_set``, which deduplicates
     before the shuffle, so a layout shared by millions of caches stays a small group.
     """
-    per_cache = distinct_fields(fields).groupBy(*CACHE_KEY).agg(
+    per_cache = fields.groupBy(*CACHE_KEY).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("field_idx", "field_name"))), lambda s: s["field_name"]).alias("layout"),
         F.collect_set(F.when(F.col("shared_items").isNotNull(), F.col("field_name"))).alias("_dict"),
     )

@@ -36,14 +36,9 @@ def pick_pivots(catalog: DataFrame, pivot_name: str, sheet: str | None = None) -
     return ranked.filter(F.col("_pick") == 1).drop("_pick")
 
 
-def distinct_fields(fields: DataFrame) -> DataFrame:
-    """Cache fields with delivered copies removed (copies agree on every column)."""
-    return fields.dropDuplicates(["workbook_id", "cache_id", "field_idx"])
-
-
 def pivot_dictionaries(fields: DataFrame) -> DataFrame:
     """One row per shared item of every field that has a dictionary, with its 0-based position."""
-    return distinct_fields(fields).select(
+    return fields.select(
         "workbook_id",
         "cache_id",
         "field_idx",
@@ -69,7 +64,7 @@ def record_cells(records: DataFrame) -> DataFrame:
 def field_maps(fields: DataFrame) -> DataFrame:
     """One row per cache: a map from field position to ``(field_name, shared_items)``."""
     return (
-        distinct_fields(fields)
+        fields
         .groupBy(*CACHE_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("field_idx", F.struct("field_name", "shared_items")))).alias("_fields"))
     )
@@ -142,7 +137,6 @@ def dictionary_decode(fields: DataFrame, records: DataFrame) -> DataFrame:
 def cache_layouts(fields: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
     """One row per cache: for every wanted ``{alias: field_name}``, the field's position and
     dictionary, plus an array of every field's dictionary by position (for index checks)."""
-    f = distinct_fields(fields)
     aggs = []
     for alias, name in wanted.items():
         match = F.col("field_name") == name
@@ -150,7 +144,7 @@ def cache_layouts(fields: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
         aggs.append(F.min_by(F.col("shared_items"), F.when(match, F.col("field_idx"))).alias(f"_d_{alias}"))
     aggs.append(F.max("field_idx").alias("_nfields"))
     aggs.append(F.map_from_entries(F.collect_list(F.struct("field_idx", F.coalesce(F.size("shared_items"), F.lit(0))))).alias("_sizes"))
-    return f.groupBy(*CACHE_KEY).agg(*aggs)
+    return fields.groupBy(*CACHE_KEY).agg(*aggs)
 
 
 def record_has_bad_index(cells: Column, sizes: Column) -> Column:

@@ -8,7 +8,7 @@ Redelivered copies of a revision cannot change a maximum; counts deduplicate exp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import clean_product_label, exact_sum
@@ -67,6 +67,28 @@ def upsert_rows(winners: DataFrame) -> DataFrame:
     )
 
 
+def volume_history(feed: DataFrame) -> DataFrame:
+    """Every version of a restated figure, with the time span in which it held.
+
+    Consecutive revisions of a key that say the same form one version. Windows hold one row
+    per revision time of a key.
+    """
+    latest = F.max_by(F.struct("op", "volume"), "revision_id").alias("said")
+    moments = normalize_revisions(feed).groupBy(*KEY, "revised_at").agg(latest)
+    by_time = Window.partitionBy(*KEY).orderBy("revised_at")
+    told = moments.select(*KEY, "revised_at", "said.*")
+    changed = ~(F.col("op").eqNullSafe(F.lag("op").over(by_time)) & F.col("volume").eqNullSafe(F.lag("volume").over(by_time)))
+    first = F.row_number().over(by_time) == 1
+    versions = (
+        told.withColumn("_new", (first | changed).cast("int"))
+        .withColumn("version", F.sum("_new").over(by_time).cast("int"))
+        .groupBy(*KEY, "version")
+        .agg(F.first("op").alias("op"), F.first("volume").alias("volume"), F.min("revised_at").alias("valid_from"), F.count(F.lit(1)).alias("revisions"))
+    )
+    until = F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("version"))
+    return versions.select(*KEY, "version", "op", "volume", "valid_from", until.alias("valid_to"), "revisions")
+
+
 def late_revisions(feed: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     """Revisions received more than ``max_delay_hours`` after they were made."""
     delay = (F.unix_micros("received_at") - F.unix_micros("revised_at")) / F.lit(3_600_000_000.0)

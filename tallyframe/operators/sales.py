@@ -178,3 +178,30 @@ def partition_inventory(sales: DataFrame) -> DataFrame:
         exact_sum("volume").alias("volume"),
         F.max("created_at").alias("created_at"),
     )
+
+
+def forecast_volume(sales: DataFrame, months: int = 12) -> DataFrame:
+    """Each product's national volume for the months after its last one, from trend and season.
+
+    Least squares of volume = slope * t + effect of the calendar month. The slope follows from
+    deviations from each calendar month's own means; null where the history can't tell it.
+    """
+    valid = sales.where(F.col("product").isNotNull() & F.col("year_month").rlike(WELL_FORMED_MONTH))
+    history = product_month_totals(valid).where("volume IS NOT NULL").select("product", _month_index().alias("t"), "volume")
+    season = Window.partitionBy("product", F.col("t") % 12)
+    apart = history.withColumns({"mean_t": F.avg("t").over(season), "mean_v": F.avg("volume").over(season)})
+    d = F.col("t") - F.col("mean_t")
+    fitted = apart.groupBy("product").agg(
+        F.try_divide(F.sum(d * (F.col("volume") - F.col("mean_v"))), F.sum(d * d)).alias("slope"),
+        F.max("t").alias("last"),
+        F.count(F.lit(1)).alias("history_months"),
+        F.map_from_entries(F.collect_set(F.struct((F.col("t") % 12).alias("m"), F.struct("mean_t", "mean_v")))).alias("means"),
+    )
+    ahead = fitted.select("*", F.explode(F.sequence(F.col("last") + 1, F.col("last") + months)).alias("t"))
+    mean = F.try_element_at("means", F.col("t") % 12)
+    return ahead.select(
+        "product",
+        _month_key(F.col("t")).alias("year_month"),
+        (mean["mean_v"] + F.col("slope") * (F.col("t") - mean["mean_t"])).alias("forecast"),
+        "history_months",
+    )

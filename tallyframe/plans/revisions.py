@@ -23,6 +23,10 @@ def late_revisions(spark: SparkSession, root: str, max_delay_hours: float = 24)
     return rv.late_revisions(_feed(spark, root), max_delay_hours)
 
 
+def volume_history(spark: SparkSession, root: str) -> DataFrame:
+    return rv.volume_history(_feed(spark, root))
+
+
 def feed_file_summary(spark: SparkSession, root: str) -> DataFrame:
     return rv.feed_file_summary(_feed(spark, root))
 

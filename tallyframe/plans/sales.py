@@ -48,6 +48,10 @@ def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ops.partition_inventory(_sales(spark, root))
 
 
+def forecast_volume(spark: SparkSession, root: str) -> DataFrame:
+    return ops.forecast_volume(_sales(spark, root))
+
+
 # DuckDB statements of the same reports over the delivered tables (views named by table), used
 # by the test suite to check the Spark plans.
 PRODUCT_MONTH_TOTALS_SQL = """

@@ -20,7 +20,7 @@ def delivered_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, root: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Every stored cell of one named sheet in each delivered workbook, copied unchanged."""
-    cells = sh.distinct_cells(read_table(spark, root, "sheet_cells").filter(F.col("sheet") == sheet))
+    cells = read_table(spark, root, "sheet_cells").filter(F.col("sheet") == sheet)
     return cells.join(delivered_ids(spark, root), "workbook_id", "left_semi").select(
         "workbook_id", "sheet", "row_num", "col_num", "cell_ref", "kind", "value"
     )
@@ -149,8 +149,8 @@ def extract_pivot_totals(
 ) -> DataFrame:
     """Displayed totals of every pivot with this name, written to the parsed stage as one CSV
     per source and returned in long form."""
-    rows = totals_rows(spark, root, pivot_name)
-    path = stage_path or run_dir(spark, "parsed-totals")
+    path = (stage_path or run_dir(spark, "parsed-totals")).rstrip("/")
+    rows = materialised(totals_rows(spark, root, pivot_name), f"{path}.rows")
     write_csv_by(rows.withColumn("source", source_name("workbook_id", "sheet")).drop("workbook_id", "sheet"), path, "source")
     return rows
 

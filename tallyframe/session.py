@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streams that count late rows keep every revision; their state lives on disk, not in memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Partitioned writes are REBALANCE-hinted; without a small floor, adaptive coalescing packs a
     # small batch touching many partitions into one task that writes every file serially.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
@@ -33,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their stage tables, sinks and stream checkpoints below it, so that they
-    survive the loss of an executor. A machine-local folder is never picked here.
+    survive the loss of an executor. Only a ``local[...]`` session without that setting gets a
+    fresh local folder; a cluster session without it fails.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()

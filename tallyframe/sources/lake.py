@@ -114,14 +114,16 @@ def read_partitioned(
 
 
 def write_csv_by(df: DataFrame, path: str, by: str = "source", null_value: str = "") -> None:
-    """Writes one CSV per value of ``by`` (folder ``by=<value>``) with a header row.
+    """Writes CSV files with a header row, in one folder ``by=<value>`` per value of ``by``.
+
+    A large source is split over several files, so no task writes or reads it alone.
 
     Text is written exactly: no whitespace trimming, UTF-8, fields with quotes or commas
     quoted with doubled quotes. Missing values are written as ``null_value``. Rewriting a
     value replaces its file and keeps the others.
     """
     (
-        df.repartition(by)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import approx, profile
 from tallyframe.operators.audit import agent_month_totals
+from tallyframe.operators.deliveries import delivery_restatements
+from tallyframe.operators.reconcile import ReconciliationError
 from tallyframe.operators.reshape import WideLayout, clean_detail_rows
+from tallyframe.operators.revisions import volume_history
+from tallyframe.operators.sales import forecast_volume
 from tallyframe.plans import lake as lake_jobs
-from tallyframe.plans import pipeline, revisions, validate, workbooks
+from tallyframe.plans import deliveries, pipeline, revisions, validate, workbooks
 from tallyframe.schema import CANONICAL_SCHEMA, PARSED_DETAIL_SCHEMA
-from tallyframe.operators.reconcile import ReconciliationError
 from tallyframe.sources import lake
 from tallyframe.streaming import jobs as streams
 
@@ -195,3 +198,49 @@ def test_profiling_plans_no_cartesian_product(spark):
             assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_preview_shows_what_publishing_changes(spark, tmp_path):
+    root = parsed_root(spark, tmp_path)
+    sales = [("2015-01", "SP", "GÁS", "m3", 7.0, LOADED), ("2015-01", "RJ", "GÁS", "m3", 1.0, LOADED), ("2014-01", "SP", "GÁS", "m3", None, LOADED)]
+    put(spark, root, "published_sales", sales, CANONICAL_SCHEMA)
+    got = {r.year_month: tuple(r)[2:] for r in lake_jobs.publish_preview(spark, root).collect()}
+    assert got["2015-01"] == ("replaced", 2, 1, 8.0, 1.0, ["RJ"]) and got["2014-01"] == ("kept", 1, 1, None, None, [])
+    assert got["2015-02"] == ("added", 0, 1, None, None, []) and len(got) == 13
+
+
+def test_figures_have_versions(spark):
+    steps = [(1, 5.0, "upsert"), (2, 5.0, " UPSERT "), (3, None, "delete"), (4, 5.0, "upsert")]
+    rows = [revision(n, "GÁS (m3)", "sp", "2020-01", v, op) for n, v, op in steps]
+    rows += [rows[0], (0, *rows[3][1:4], 9.0, *rows[3][5:])]  # a redelivery, and a lower id at the same time
+    got = sorted(volume_history(spark.createDataFrame(rows, FEED)).collect(), key=lambda r: r.version)
+    assert [(r.product, r.uf, r.op, r.volume, r.revisions) for r in got] == [
+        ("GÁS", "SP", "upsert", 5.0, 2), ("GÁS", "SP", "delete", None, 1), ("GÁS", "SP", "upsert", 5.0, 1)
+    ]
+    assert [r.valid_to for r in got] == [got[1].valid_from, got[2].valid_from, None]
+
+
+def test_forecast_continues_trend_and_season(spark):
+    months = [(y, m) for y in (2020, 2021, 2022) for m in range(1, 13) if (y, m) != (2021, 5)]
+    volume = lambda y, m: 2.0 * (12 * y + m) + 10.0 * (m == 7)
+    rows = [(f"{y}-{m:02d}", "SP", "GÁS", "m3", volume(y, m), LOADED) for y, m in months] + [("2020-01", "SP", "NOVO", "m3", 1.0, LOADED)]
+    got = {(r["product"], r.year_month): r.forecast for r in forecast_volume(spark.createDataFrame(rows, CANONICAL_SCHEMA)).collect()}
+    assert len(got) == 24 and got[("NOVO", "2021-01")] is None
+    for m in range(1, 13):
+        assert got[("GÁS", f"2023-{m:02d}")] == pytest.approx(volume(2023, m))
+
+
+def test_restated_figures_are_paired(spark):
+    files = spark.createDataFrame([(b, dt.datetime(2024, 1, d)) for b, d in ((1, 1), (2, 2), (3, 3), (3, 3))], "workbook_id bigint, arrived_at timestamp")
+    rows = [(1, "A", 1.0), (1, "A", 2.0), (2, "A", 3.0), (3, "A", 4.0), (1, "B", None), (3, "B", 1.0), (3, None, 1.0)]
+    detail = spark.createDataFrame([(b, "GÁS", uf, "2020-01", v) for b, uf, v in rows], "workbook_id bigint, product string, uf string, year_month string, volume double")
+    got = sorted(tuple(r)[1:] for r in delivery_restatements(files, detail).drop("arrived_at", "year_month").collect())
+    assert got == [("A", 3, 4.0, 2, 3.0, 1.0), ("B", 3, 1.0, 1, None, None)]
+
+
+def test_every_pivot_gets_a_verdict(spark, tmp_path):
+    root = workbook_root(spark, tmp_path)
+    put(spark, root, "sheet_cells", [(1, "Plan1", 1, 1, "A1", "s", "Dados")], "workbook_id bigint, sheet string, row_num int, col_num int, cell_ref string, kind string, value string")
+    put(spark, root, "pivot_catalog", [(9, "Plan1", "P", 1, "A1:C4", 0, 1, 1)], CATALOG, "append")
+    got = {r.workbook_id: (r.verdict, r.keys_unmatched) for r in deliveries.reconcile_all_pivots(spark, root).collect()}
+    assert got == {1: ("mismatched", 12), 2: ("bad_index", None), 9: ("no_records", None)}
