@@ -16,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Streams that count late rows keep every revision; their state lives on disk, not in memory.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Partitioned writes are REBALANCE-hinted; without a small floor, adaptive coalescing packs a
     # small batch touching many partitions into one task that writes every file serially.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",

@@ -9,6 +9,9 @@ a batch replayed after a failure overwrites its own output instead of adding to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +102,20 @@ def latest_revision_per_key(spark: SparkSession, root: str, work: str | None = N
     return read_partitioned(spark, f"{work}/latest", LATEST_SCHEMA)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it may outgrow the memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def hourly_counts_stream(feed: DataFrame) -> DataFrame:
     """Streaming hourly counts of distinct revisions; redelivered rows are dropped by revision_id."""
     revisions = rv.normalize_revisions(feed).dropDuplicates(["revision_id"])
@@ -106,7 +123,10 @@ def hourly_counts_stream(feed: DataFrame) -> DataFrame:
 
 
 def revision_counts_hourly(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Restatements per UTC hour of revision time, split by operation, emitted incrementally."""
+    """Restatements per UTC hour of revision time, split by operation, emitted incrementally.
+
+    Late rows count whenever they come, so every revision's id stays in the state, on disk.
+    """
     work = work or run_dir(spark, "revision-counts")
     path = f"{work}/hourly"
 
@@ -115,15 +135,15 @@ def revision_counts_hourly(spark: SparkSession, root: str, work: str | None = No
         counts = materialised(rows.select(*HOURLY_SCHEMA.names), f"{work}/batches/batch={batch_id}")
         upsert_partitions(spark, path, counts, ["day", "window_start"], ["day"], HOURLY_SCHEMA)
 
-    q = (
-        hourly_counts_stream(read_stream(spark, root, "volume_revisions"))
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    counts = hourly_counts_stream(read_stream(spark, root, "volume_revisions"))
+    with state_on_disk(spark):
+        run_to_end(
+            counts.writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     return read_partitioned(spark, path, HOURLY_SCHEMA).drop("day")
 
 

@@ -244,3 +244,15 @@ def test_every_pivot_gets_a_verdict(spark, tmp_path):
     put(spark, root, "pivot_catalog", [(9, "Plan1", "P", 1, "A1:C4", 0, 1, 1)], CATALOG, "append")
     got = {r.workbook_id: (r.verdict, r.keys_unmatched) for r in deliveries.reconcile_all_pivots(spark, root).collect()}
     assert got == {1: ("mismatched", 12), 2: ("bad_index", None), 9: ("no_records", None)}
+
+
+def test_hourly_counts_take_each_revision_once(spark, tmp_path):
+    root, work = tmp_path / "in", str(tmp_path / "work")
+    root.mkdir()
+    first = [revision(n, "GÁS", "SP", "2020-01", 1.5, "upsert") for n in (1, 1, 2)]
+    spark.createDataFrame(first, FEED).toPandas().to_parquet(root / "volume_revisions.parquet", coerce_timestamps="us")
+    assert streams.revision_counts_hourly(spark, str(root), work).count() == 2
+    late = [first[0], (9, "GÁS", "RJ", "2020-01", None, "delete", *first[0][6:])]
+    spark.createDataFrame(late, FEED).toPandas().to_parquet(root / "volume_revisions-2.parquet", coerce_timestamps="us")
+    got = sorted(tuple(r)[1:] for r in streams.revision_counts_hourly(spark, str(root), work).collect())
+    assert got == [(1, 1, 0, 1.5), (2, 1, 1, 1.5)]
