@@ -9,8 +9,27 @@ from tallyframe.operators import pivots as pv
 from tallyframe.operators import sheets as sh
 from tallyframe.schema import DEFAULT_PIVOT, DEFAULT_SHEET, DETAIL_COLUMNS
 from tallyframe.session import run_dir
+from tallyframe.sources.archives import intact_parts, part_values, read_archives, workbook_tables
 from tallyframe.sources.lake import materialised, write_csv_by
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, table_path
+
+
+def workbook_files_from_xlsx(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Reads the delivered archives into a data root of its own, and lists every value found.
+
+    ``into`` then holds ``pivot_catalog``, ``cache_fields``, ``cache_records`` and ``sheet_cells``,
+    which the other jobs read, and ``unreadable``: the files that are no intact archives, with the
+    reason. Archives are opened once; all else comes from what was read.
+    """
+    path = into or run_dir(spark, "workbooks")
+    found = read_archives(read_table(spark, root, "workbook_archives"))
+    stage = f"{path.rstrip('/')}/parts"
+    # A folder per kind of part: each table then reads its own rows only.
+    found.write.mode("overwrite").partitionBy("part").parquet(stage)
+    parts = intact_parts(spark.read.schema(found.schema).parquet(stage))
+    for name, table in workbook_tables(parts).items():
+        table.write.mode("overwrite").parquet(table_path(path, name))
+    return part_values(parts)
 
 
 def delivered_ids(spark: SparkSession, root: str) -> DataFrame:

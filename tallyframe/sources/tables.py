@@ -4,18 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "workbook_files",
-    "pivot_catalog",
-    "cache_fields",
-    "cache_records",
-    "sheet_cells",
-    "parsed_detail",
-    "parsed_totals",
-    "published_sales",
-    "volume_revisions",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
