@@ -3,7 +3,7 @@
 Each statement reads the delivered tables registered as views under their own names.
 """
 
-from tallyframe.plans import clean, deliveries, profile, revisions, rules, sales, workbooks
+from tallyframe.plans import clean, deliveries, profile, reshape, revisions, rules, sales, workbooks
 
 ORACLES = {
     "product_month_totals": sales.PRODUCT_MONTH_TOTALS_SQL,
@@ -25,4 +25,21 @@ ORACLES = {
     "period_totals": clean.PERIOD_TOTALS_SQL,
     "profile_duplicates": profile.PROFILE_DUPLICATES_SQL,
     "pivot_dictionaries": workbooks.PIVOT_DICTIONARIES_SQL,
+    "missing_to_null": rules.MISSING_TO_NULL_SQL,
+    "rename_columns": reshape.RENAME_COLUMNS_SQL,
+    "unpivot_months": reshape.UNPIVOT_MONTHS_SQL,
+    "unpivot_years": reshape.UNPIVOT_YEARS_SQL,
+    "workbook_scan": workbooks.WORKBOOK_SCAN_SQL,
+    "pivot_records": workbooks.PIVOT_RECORDS_SQL,
+    "dictionary_decode": workbooks.DICTIONARY_DECODE_SQL,
+    "profile_overview": profile.PROFILE_OVERVIEW_SQL,
+    "profile_columns": profile.PROFILE_COLUMNS_SQL,
+    "profile_numeric": profile.PROFILE_NUMERIC_SQL,
+    "profile_histogram": profile.PROFILE_HISTOGRAM_SQL,
+    "profile_frequencies": profile.PROFILE_FREQUENCIES_SQL,
+    "profile_text": profile.PROFILE_TEXT_SQL,
+    "profile_dates": profile.PROFILE_DATES_SQL,
+    "new_keys_from_revisions": revisions.NEW_KEYS_FROM_REVISIONS_SQL,
+    "revision_volume_change": revisions.REVISION_VOLUME_CHANGE_SQL,
+    "workbook_field_layouts": deliveries.WORKBOOK_FIELD_LAYOUTS_SQL,
 }

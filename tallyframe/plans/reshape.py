@@ -40,3 +40,23 @@ def drop_total_rows(
 ) -> DataFrame:
     """Displayed totals without the year-total row."""
     return ops.drop_total_rows(read_table(spark, root, "parsed_totals"), label, ignore_case)
+
+
+# DuckDB statements of the same steps, used by the test suite.
+RENAME_COLUMNS_SQL = """
+SELECT source, combustivel AS product, ano AS year, regiao AS region, estado AS uf, unidade AS unit,
+       COLUMNS('^m[0-9]+$'), total
+FROM parsed_detail
+"""
+
+UNPIVOT_MONTHS_SQL = """
+SELECT source, combustivel AS product, ano AS year, regiao AS region, estado AS uf, unidade AS unit, month, volume
+FROM parsed_detail UNPIVOT INCLUDE NULLS (volume FOR month IN (
+    m01 AS 'Jan', m02 AS 'Fev', m03 AS 'Mar', m04 AS 'Abr', m05 AS 'Mai', m06 AS 'Jun',
+    m07 AS 'Jul', m08 AS 'Ago', m09 AS 'Set', m10 AS 'Out', m11 AS 'Nov', m12 AS 'Dez'))
+"""
+
+UNPIVOT_YEARS_SQL = """
+SELECT source, month, name[2:] AS year, volume
+FROM parsed_totals UNPIVOT INCLUDE NULLS (volume FOR name IN (COLUMNS('^y[0-9]+$')))
+"""

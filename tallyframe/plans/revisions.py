@@ -80,3 +80,24 @@ SELECT v.feed_file, COUNT(*) AS rows, COUNT(DISTINCT revision_id) AS revisions,
        MIN(received_at) AS first_received, MAX(received_at) AS last_received
 FROM volume_revisions v JOIN d USING (feed_file) GROUP BY v.feed_file
 """
+
+WINNERS_SQL = """
+WITH winners AS (
+    SELECT product, uf, year_month, revision_id, volume, op
+    FROM (SELECT DISTINCT revision_id, replace(replace(product, ' (m3)', ''), ' )', ')') AS product,
+                 upper(trim(uf)) AS uf, year_month, volume, lower(trim(op)) AS op, revised_at FROM volume_revisions)
+    QUALIFY row_number() OVER (PARTITION BY product, uf, year_month ORDER BY revised_at DESC, revision_id DESC) = 1
+)
+"""
+
+NEW_KEYS_FROM_REVISIONS_SQL = f"""{WINNERS_SQL}
+SELECT product, uf, year_month, revision_id, volume FROM winners
+ANTI JOIN published_sales USING (product, uf, year_month) WHERE op = 'upsert'
+"""
+
+REVISION_VOLUME_CHANGE_SQL = f"""{WINNERS_SQL}
+SELECT product, uf, year_month, published_volume, op, CASE WHEN op <> 'delete' THEN volume END AS new_volume,
+       new_volume - published_volume AS delta
+FROM winners JOIN (SELECT product, uf, year_month, fsum(volume) AS published_volume FROM published_sales GROUP BY ALL)
+USING (product, uf, year_month)
+"""

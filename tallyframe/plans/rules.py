@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe import functions as fn
-from tallyframe.schema import DETAIL_MONTH_COLUMNS, MONTH_NUMBERS, SHORT_MONTHS
+from tallyframe.schema import MONTH_NUMBERS, SHORT_MONTHS
 from tallyframe.sources.tables import read_table
 
 
@@ -80,18 +80,6 @@ def round_precision(spark: SparkSession, root: str, precision: int = 5) -> DataF
     return volumes.select("volume", fn.round_half_even("volume", precision).alias("rounded"))
 
 
-__all__ = [
-    "clean_product_label",
-    "missing_to_null",
-    "month_number",
-    "normalize_year",
-    "parse_year_month",
-    "round_precision",
-    "year_month_key",
-    "DETAIL_MONTH_COLUMNS",
-]
-
-
 # DuckDB statements of the same rules over the delivered tables, used by the test suite.
 NORMALIZE_YEAR_SQL = """
 SELECT DISTINCT ano, regexp_replace(CAST(ano AS VARCHAR), '\\.0$', '') AS year FROM parsed_detail
@@ -106,3 +94,9 @@ ROUND_PRECISION_SQL = """
 SELECT DISTINCT volume, round_even(volume * 100000.0, 0) / 100000.0 AS rounded
 FROM published_sales WHERE volume IS NOT NULL
 """
+
+MISSING_TO_NULL_SQL = """
+SELECT workbook_id, cache_id, record_idx, (i - 1)::INT AS field_idx, cells[i].t AS t,
+       CASE WHEN cells[i].t <> 'm' AND lower(cells[i].v) <> 'nan' THEN cells[i].v END AS value
+FROM (SELECT *, unnest(range(1, len(cells) + 1)) AS i FROM cache_records)
+"""

@@ -180,3 +180,26 @@ SELECT workbook_id, cache_id, field_idx, field_name, (i - 1)::INT AS item_idx, s
 FROM (SELECT DISTINCT ON (workbook_id, cache_id, field_idx) * FROM cache_fields WHERE shared_items IS NOT NULL),
      generate_series(1, len(shared_items)) AS t(i)
 """
+
+WORKBOOK_SCAN_SQL = """
+SELECT workbook_id, sheet, row_num, col_num, cell_ref, kind, value FROM sheet_cells
+WHERE sheet = 'Plan1' AND workbook_id IN (SELECT workbook_id FROM workbook_files)
+"""
+
+PIVOT_RECORDS_SQL = """
+SELECT r.workbook_id, r.cache_id, record_idx, (i - 1)::INT AS field_idx, field_name, cells[i].t AS t, cells[i].v AS v
+FROM (SELECT *, unnest(range(1, len(cells) + 1)) AS i FROM cache_records) r
+LEFT JOIN cache_fields f ON f.workbook_id = r.workbook_id AND f.cache_id = r.cache_id AND field_idx = i - 1
+"""
+
+DICTIONARY_DECODE_SQL = """
+SELECT workbook_id, cache_id, record_idx, field_idx, field_name,
+       CASE t WHEN 'x' THEN shared_items[idx::INT + 1] WHEN 'm' THEN NULL ELSE v END AS value,
+       t = 'x' AND coalesce(idx::INT NOT BETWEEN 0 AND len(shared_items) - 1, true) AS bad_index
+FROM (
+    SELECT r.workbook_id, r.cache_id, record_idx, (i - 1)::INT AS field_idx, field_name, shared_items,
+           cells[i].t AS t, CASE WHEN cells[i].t = 'x' THEN cells[i].v END AS idx, cells[i].v AS v
+    FROM (SELECT *, unnest(range(1, len(cells) + 1)) AS i FROM cache_records) r
+    LEFT JOIN cache_fields f ON f.workbook_id = r.workbook_id AND f.cache_id = r.cache_id AND field_idx = i - 1
+)
+"""
