@@ -213,15 +213,7 @@ def extract_detail(
     """Wide detail rows (one per record, repeats kept) behind every pivot named ``pivot_name``.
 
     A source is a (workbook, sheet) with such a pivot; a source whose cache has any index
-    outside its dictionary gives no rows (see ``extract_quarantine``).
+    outside its dictionary gives no rows (see ``quarantined_sources``).
     """
     sources = pick_pivots(catalog, pivot_name, sheet).select("workbook_id", "sheet", "cache_id")
     return detail_of_sources(sources, decode_sources(sources, fields, records))
-
-
-def extract_quarantine(
-    catalog: DataFrame, fields: DataFrame, records: DataFrame, pivot_name: str, sheet: str | None = None
-) -> DataFrame:
-    """Sources left out of the detail extraction, with the reason ('bad_index')."""
-    sources = pick_pivots(catalog, pivot_name, sheet).select("workbook_id", "sheet", "cache_id")
-    return quarantined_sources(sources, decode_sources(sources, fields, records))

@@ -140,16 +140,6 @@ def extract_pivot_detail(
     return rows
 
 
-def extract_quarantine(spark: SparkSession, root: str, pivot_name: str = DEFAULT_PIVOT) -> DataFrame:
-    """Sources the detail extraction leaves out, with the reason."""
-    return pv.extract_quarantine(
-        read_table(spark, root, "pivot_catalog"),
-        read_table(spark, root, "cache_fields"),
-        read_table(spark, root, "cache_records"),
-        pivot_name,
-    )
-
-
 def totals_rows(
     spark: SparkSession, root: str, pivot_name: str = DEFAULT_PIVOT, ignore_case: bool = False
 ) -> DataFrame:

@@ -183,20 +183,21 @@ def ingest_batch(spark: SparkSession, root: str, stage: str, pivot_name: str):
     """A ``foreachBatch`` sink decoding the pivot detail of newly seen workbooks.
 
     Output goes to ``batch=<id>`` folders written in overwrite mode, so a replayed batch
-    replaces its own output and never duplicates it.
+    replaces its own output and never duplicates it. The new ids are written first, as each use
+    of the batch would run the stateful plan again, and records are decoded once for both outputs.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("workbook_id").distinct()
-        catalog = read_table(spark, root, "pivot_catalog").join(ids, "workbook_id", "left_semi")
-        records = read_table(spark, root, "cache_records").join(ids, "workbook_id", "left_semi")
-        fields = read_table(spark, root, "cache_fields").join(ids, "workbook_id", "left_semi")
-        pv.extract_detail(catalog, fields, records, pivot_name).write.mode("overwrite").parquet(
-            f"{stage}/detail/batch={batch_id}"
-        )
-        pv.extract_quarantine(catalog, fields, records, pivot_name).write.mode("overwrite").parquet(
-            f"{stage}/quarantine/batch={batch_id}"
-        )
+        ids = materialised(batch.select("workbook_id").distinct(), f"{stage}/new/batch={batch_id}")
+
+        def of_new(name: str) -> DataFrame:
+            return read_table(spark, root, name).join(ids, "workbook_id", "left_semi")
+
+        sources = pv.pick_pivots(of_new("pivot_catalog"), pivot_name).select("workbook_id", "sheet", "cache_id")
+        rows = pv.decode_sources(sources, of_new("cache_fields"), of_new("cache_records"))
+        decoded = materialised(rows, f"{stage}/decoded/batch={batch_id}")
+        materialised(pv.detail_of_sources(sources, decoded), f"{stage}/detail/batch={batch_id}")
+        materialised(pv.quarantined_sources(sources, decoded), f"{stage}/quarantine/batch={batch_id}")
 
     return sink
 

@@ -256,3 +256,25 @@ def test_hourly_counts_take_each_revision_once(spark, tmp_path):
     spark.createDataFrame(late, FEED).toPandas().to_parquet(root / "volume_revisions-2.parquet", coerce_timestamps="us")
     got = sorted(tuple(r)[1:] for r in streams.revision_counts_hourly(spark, str(root), work).collect())
     assert got == [(1, 1, 0, 1.5), (2, 1, 1, 1.5)]
+
+
+def test_each_workbook_is_ingested_once(spark, tmp_path):
+    root, work = workbook_root(spark, tmp_path), str(tmp_path / "work")
+    put(spark, root, "pivot_catalog", [(4, "Plan1", "Tabela dinâmica1", 1, "A1:C4", 0, 1, 1)], CATALOG, "append")
+    put(spark, root, "cache_fields", [(4, 1, 0, "COMBUSTÍVEL", None), (4, 1, 1, "ANO", None)], FIELD, "append")
+    put(spark, root, "cache_records", [(4, 1, n, [("s", "ÓLEO"), ("m", None)]) for n in (0, 1)], RECORD, "append")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("pivot_catalog", "cache_fields", "cache_records"):
+        (landing / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+
+    def deliver(file, *ids):
+        files = spark.createDataFrame([(n, LOADED) for n in ids], "workbook_id bigint, arrived_at timestamp")
+        files.toPandas().to_parquet(landing / file, coerce_timestamps="us")
+        rows = streams.ingest_new_workbooks(spark, str(landing), work=work)
+        return sorted((r.workbook_id, r.record_idx, r.combustivel) for r in rows.collect())
+
+    assert deliver("workbook_files.parquet", 1, 1, 2) == [(1, 0, "GÁS")]
+    assert deliver("workbook_files-2.parquet", 1, 4) == [(1, 0, "GÁS"), (4, 0, "ÓLEO"), (4, 1, "ÓLEO")]
+    left_out = spark.read.parquet(f"{work}/parsed/quarantine").select("workbook_id", "reason").collect()
+    assert [tuple(r) for r in left_out] == [(2, "bad_index")]
