@@ -47,20 +47,6 @@ def pivot_dictionaries(fields: DataFrame) -> DataFrame:
     ).withColumn("item_idx", F.col("item_idx").cast("int"))
 
 
-def record_cells(records: DataFrame) -> DataFrame:
-    """One row per cell of every record, with its 0-based field position."""
-    return records.select(
-        "workbook_id", "cache_id", "record_idx", F.posexplode("cells").alias("field_idx", "cell")
-    ).select(
-        "workbook_id",
-        "cache_id",
-        "record_idx",
-        F.col("field_idx").cast("int").alias("field_idx"),
-        F.col("cell.t").alias("t"),
-        F.col("cell.v").alias("v"),
-    )
-
-
 def field_maps(fields: DataFrame) -> DataFrame:
     """One row per cache: a map from field position to ``(field_name, shared_items)``."""
     return (
