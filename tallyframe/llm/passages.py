@@ -18,24 +18,24 @@ UNIT_END = re.compile(rb"\n|(?<=[^\s.!?][.!?])[ \t\r]+")
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def units(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """(position, start, end, words, digest) of each unit of at least ``min_words`` words.
+def units(text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(position, start, end, words, digest) of each unit that has words, however short.
 
     ``start`` and ``end`` are byte offsets in the UTF-8 text. The digest is of the normalised
-    words, so case, punctuation and spacing don't matter. Shorter units have no position.
+    words, so case, punctuation and spacing don't matter.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     plain = normalise(text)
     start = position = 0
     for end, after in (*(m.span() for m in UNIT_END.finditer(raw)), (len(raw), len(raw))):
         words = plain[start:end].split()
-        if len(words) >= min_words:
+        if words:
             yield position, start, end, len(words), xxhash.xxh3_128_digest(b" ".join(words))
             position += 1
         start = after
 
 
-def repeated_units(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+def repeated_units(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, repeats): per document its units that occur earlier, by key and then position.
 
     Only digests and places are shuffled. Places of a digest are reduced to the first before
@@ -43,7 +43,7 @@ def repeated_units(docs: DataFrame, key: str, text: str, min_words: int) -> Data
     """
     found = expand_rows(
         docs.select(F.col(key).cast("bigint"), text),
-        lambda doc, body: ((doc, *unit) for unit in units(body, min_words)),
+        lambda doc, body: ((doc, *unit) for unit in units(body)),
         "key bigint, position int, start int, end int, words int, digest binary",
     )
     first = (
@@ -59,18 +59,31 @@ def repeated_units(docs: DataFrame, key: str, text: str, min_words: int) -> Data
     )
 
 
-def runs(repeats: list[dict] | None, min_run_words: int) -> list[tuple[int, int]]:
-    """Byte ranges of neighbouring repeated units that have ``min_run_words`` words together."""
-    spans: list[list[int]] = []
-    last = None
+def runs(raw: bytes, repeats: list[dict] | None, min_words: int, min_run_words: int) -> list[tuple[int, int]]:
+    """Byte ranges of the units in runs that have ``min_run_words`` words together.
+
+    A run is made of repeated units with no other unit in between. Those under ``min_words``
+    words belong to it but don't count. Ranges with only white space between them are joined.
+    """
+    found: list[list[dict]] = []
     for unit in repeats or ():
-        if last is not None and unit["position"] == last + 1:
-            spans[-1][1] = unit["end"]
-            spans[-1][2] += unit["words"]
+        if found and unit["position"] == found[-1][-1]["position"] + 1:
+            found[-1].append(unit)
+        else:
+            found.append([unit])
+    long = (run for run in found if sum(u["words"] for u in run if u["words"] >= min_words) >= min_run_words)
+    return joined(raw, [(unit["start"], unit["end"]) for run in long for unit in run])
+
+
+def joined(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, as one where they overlap or have only white space between them."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and not raw[out[-1][1] : start].strip():
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
-            spans.append([unit["start"], unit["end"], unit["words"]])
-        last = unit["position"]
-    return [(start, end) for start, end, words in spans if words >= min_run_words]
+            out.append((start, end))
+    return out
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -94,17 +107,19 @@ def remove_repeats(
 
     Texts are cut into units, at line ends and after sentences. Of equal units the first stays:
     the one with the smallest key, then the earliest place. The others go wherever
-    neighbouring ones have ``min_run_words`` words together, along with what stands between
-    them. Spans are byte ranges of the original UTF-8 text.
+    neighbouring ones have ``min_run_words`` words together. Spans are byte ranges of the
+    original UTF-8 text.
 
-    Units under ``min_words`` words are too common to tell copies by. Null and empty texts
+    Units under ``min_words`` words are too common to tell copies by, so they go along with
+    longer neighbours but don't count. Null and empty texts
     have no units and stay as they are, as do rows with a null key. Rows that share a key count
     as one document: what one of them repeats of another is kept only once.
     """
-    repeats = repeated_units(docs.where(F.col(key).isNotNull()), key, text, min_words)
+    repeats = repeated_units(docs.where(F.col(key).isNotNull()), key, text)
 
     def clean(body: str | None, found: list[dict] | None) -> tuple:
-        spans = runs(found, min_run_words)
+        raw = (body or "").encode("utf-8", "surrogatepass")
+        spans = runs(raw, found, min_words, min_run_words) if found else []
         return cut(body, spans) if spans else body, spans, sum(end - start for start, end in spans)
 
     cleaned = column_function(clean, f"struct<text:string,spans:{SPANS},n_removed:bigint>")
@@ -127,6 +142,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     into = free_name(docs, "repeats")
     found = remove_repeats(docs, into=into)
     cut_off = F.col(into)["n_removed"] > 0
-    left = found.where(~cut_off | (F.trim("text") != ""))
+    left = found.where(~cut_off | F.col("text").rlike(r"\S"))
     length = F.when(cut_off, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)

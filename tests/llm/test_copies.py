@@ -93,3 +93,11 @@ def test_a_repeated_row_leaves_one_text(documents, words):
     kept = drop_repeats(docs)
     assert {r.doc_id: r.n_chars for r in kept.collect()}[5] == len(words(30, 500)) and kept.columns == docs.columns
     assert 2 not in {r.doc_id for r in kept.collect()}
+
+
+def test_what_stands_between_repeated_units_stays(documents, words):
+    header, footer = f"{words(8)}.", f"{words(8, 50)}."
+    lists = ["\n".join(f"{c}{i}" for i in range(30)) for c in "ab"] + ["这是第一段没有空格的文字。\n这是第二段。", "* * *"]
+    docs = documents([(i, f"{header}\n{own}\n{footer}") for i, own in enumerate(lists)])
+    got = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    assert all(own in got[i] for i, own in enumerate(lists))
