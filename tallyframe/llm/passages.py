@@ -18,25 +18,37 @@ UNIT_END = re.compile(rb"\n|(?<=[^\s.!?][.!?])[ \t\r]+")
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """(position, start, end, words, digest) of each unit that has words, however short.
+def digest_of(words: list[bytes]) -> bytes:
+    """Digest of normalised words, so case, punctuation and spacing don't matter."""
+    return xxhash.xxh3_128_digest(b" ".join(words))
 
-    ``start`` and ``end`` are byte offsets in the UTF-8 text. The digest is of the normalised
-    words, so case, punctuation and spacing don't matter.
+
+def units(text: str | None) -> Iterator[tuple[int, int, int, int, bool, bool, bytes]]:
+    """(position, start, end, words, unit, line, digest) of each unit and line that has words.
+
+    ``start`` and ``end`` are byte offsets in the UTF-8 text. A line of one unit is both; a
+    line of several comes after them and has the position of its first.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     plain = normalise(text)
     start = position = 0
+    line: list[tuple[int, int, list[bytes]]] = []
     for end, after in (*(m.span() for m in UNIT_END.finditer(raw)), (len(raw), len(raw))):
-        words = plain[start:end].split()
-        if words:
-            yield position, start, end, len(words), xxhash.xxh3_128_digest(b" ".join(words))
-            position += 1
+        if words := plain[start:end].split():
+            line.append((start, end, words))
+        if line and raw[end : end + 1] in (b"\n", b""):
+            for at, (first, last, own) in enumerate(line, position):
+                yield at, first, last, len(own), True, len(line) == 1, digest_of(own)
+            if len(line) > 1:
+                every = [word for _, _, own in line for word in own]
+                yield position, line[0][0], line[-1][1], len(every), False, True, digest_of(every)
+            position += len(line)
+            line = []
         start = after
 
 
 def repeated_units(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, repeats): per document its units that occur earlier, by key and then position.
+    """(key, repeats): per document its units and lines that occur earlier, by key and then position.
 
     Only digests and places are shuffled. Places of a digest are reduced to the first before
     they move, and the join back has two shuffled sides, so a very common line is split.
@@ -44,35 +56,56 @@ def repeated_units(docs: DataFrame, key: str, text: str) -> DataFrame:
     found = expand_rows(
         docs.select(F.col(key).cast("bigint"), text),
         lambda doc, body: ((doc, *unit) for unit in units(body)),
-        "key bigint, position int, start int, end int, words int, digest binary",
+        "key bigint, position int, start int, end int, words int, unit boolean, line boolean, digest binary",
     )
+    place = F.struct("key", "position")
     first = (
         found.groupBy("digest")
-        .agg(F.min(F.struct("key", "position")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.min(F.when(F.col("unit"), place)).alias("first_unit"),
+            F.min(F.when(F.col("line"), place)).alias("first_line"),
+            F.count(F.lit(1)).alias("n"),
+        )
         .where("n > 1")
+        .drop("n")
     )
+    again = {kind: (F.col(kind) & (place > F.col(f"first_{kind}"))).alias(kind) for kind in ("unit", "line")}
     return (
-        found.join(first.select("digest", "first"), "digest")
-        .where(F.struct("key", "position") > F.col("first"))
+        found.join(first, "digest")
+        .select("key", "position", "start", "end", "words", *again.values(), "digest")
+        .where("unit OR line")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "start", "end", "words"))).alias("repeats"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "start", "end", "words", "unit", "line", "digest"))).alias("repeats"))
     )
 
 
-def runs(raw: bytes, repeats: list[dict] | None, min_words: int, min_run_words: int) -> list[tuple[int, int]]:
+def repeated_spans(text: str | None, repeats: list[dict] | None, min_words: int, min_run_words: int) -> list[tuple[int, int]]:
+    """Byte ranges of repeated lines, and of repeated units in long enough runs.
+
+    Other rows may share the text's key; their repeats are told by what stands at their place.
+    """
+    if not repeats:
+        return []
+    raw, plain = (text or "").encode("utf-8", "surrogatepass"), normalise(text)
+    own = [r for r in repeats if digest_of(plain[r["start"] : r["end"]].split()) == r["digest"]]
+    lines = [(r["start"], r["end"]) for r in own if r["line"]]
+    return joined(raw, lines + runs([r for r in own if r["unit"]], min_words, min_run_words))
+
+
+def runs(repeats: list[dict], min_words: int, min_run_words: int) -> list[tuple[int, int]]:
     """Byte ranges of the units in runs that have ``min_run_words`` words together.
 
     A run is made of repeated units with no other unit in between. Those under ``min_words``
-    words belong to it but don't count. Ranges with only white space between them are joined.
+    words belong to it but don't count.
     """
     found: list[list[dict]] = []
-    for unit in repeats or ():
+    for unit in repeats:
         if found and unit["position"] == found[-1][-1]["position"] + 1:
             found[-1].append(unit)
         else:
             found.append([unit])
     long = (run for run in found if sum(u["words"] for u in run if u["words"] >= min_words) >= min_run_words)
-    return joined(raw, [(unit["start"], unit["end"]) for run in long for unit in run])
+    return [(unit["start"], unit["end"]) for run in long for unit in run]
 
 
 def joined(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -105,10 +138,10 @@ def remove_repeats(
 ) -> DataFrame:
     """``docs`` with ``text`` cut, and a struct column ``into``: removed ``spans`` and ``n_removed`` bytes.
 
-    Texts are cut into units, at line ends and after sentences. Of equal units the first stays:
-    the one with the smallest key, then the earliest place. The others go wherever
-    neighbouring ones have ``min_run_words`` words together. Spans are byte ranges of the
-    original UTF-8 text.
+    Of equal lines the first stays: the one with the smallest key, then the earliest place. All
+    others go, whatever their length. To find passages inside lines, texts are also cut into
+    units, at line ends and after sentences. Units that occur earlier go wherever neighbouring
+    ones have ``min_run_words`` words together. Spans are byte ranges of the original UTF-8 text.
 
     Units under ``min_words`` words are too common to tell copies by, so they go along with
     longer neighbours but don't count. Null and empty texts
@@ -118,8 +151,7 @@ def remove_repeats(
     repeats = repeated_units(docs.where(F.col(key).isNotNull()), key, text)
 
     def clean(body: str | None, found: list[dict] | None) -> tuple:
-        raw = (body or "").encode("utf-8", "surrogatepass")
-        spans = runs(raw, found, min_words, min_run_words) if found else []
+        spans = repeated_spans(body, found, min_words, min_run_words)
         return cut(body, spans) if spans else body, spans, sum(end - start for start, end in spans)
 
     cleaned = column_function(clean, f"struct<text:string,spans:{SPANS},n_removed:bigint>")

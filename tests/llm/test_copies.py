@@ -101,3 +101,11 @@ def test_what_stands_between_repeated_units_stays(documents, words):
     docs = documents([(i, f"{header}\n{own}\n{footer}") for i, own in enumerate(lists)])
     got = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
     assert all(own in got[i] for i, own in enumerate(lists))
+
+
+def test_later_copies_of_a_line_go_whatever_their_length(documents, words):
+    texts = [f"{words(9, 100 * i)}\nShare this.\n{words(9, 100 * i + 50)}\nYes! Call us. Now\nlast {i}" for i in range(3)]
+    docs = documents([*enumerate(texts), (7, "Yes!\nNow, share this. Or not"), (8, "one\ntwo"), (8, "six\none")])
+    got = sorted((r.doc_id, r.text) for r in remove_repeats(docs).collect())
+    cut = [t.replace("Share this.", "").replace("Yes! Call us. Now", "") for t in texts]
+    assert got == [(0, texts[0]), (1, cut[1]), (2, cut[2]), (7, "Yes!\nNow, share this. Or not"), (8, "one\ntwo"), (8, "six\n")]
