@@ -30,13 +30,18 @@ def stems(word: bytes) -> Iterator[bytes]:
             yield word[:size]
 
 
+def written(words: tuple[str, ...]) -> list[bytes]:
+    """The stems that stand for whole hand-written words."""
+    return [word.encode() + b" " for word in words]
+
+
 class Voters:
     """Lexicon voters, and pattern voters on how lexicon words are spread over a text."""
 
-    def __init__(self, learnt: list[bytes]):
+    def __init__(self, learnt: list[bytes], misleading: frozenset[bytes] = frozenset()):
         self.lexicon = {stem: 2 + i % LEARNT for i, stem in enumerate(learnt)}
         for number, words in enumerate((INSULTS, JUDGEMENTS)):
-            self.lexicon |= {word.encode() + b" ": number for word in words}
+            self.lexicon |= {stem: number for stem in written(words) if stem not in misleading}
         self.count = 2 + LEARNT + 3
 
     def votes(self, text: str | None) -> list[bool]:
@@ -57,8 +62,11 @@ class Voters:
         ]
 
 
-def learn_stems(docs: DataFrame, max_stems: int = 2000) -> list[bytes]:
-    """Word stems that labelled toxic documents have and clean ones hardly do.
+def learn_stems(docs: DataFrame, max_stems: int = 2000) -> tuple[list[bytes], frozenset[bytes]]:
+    """Word stems that labelled toxic documents have and clean ones hardly do, and misleading words.
+
+    Misleading are hand-written words that more clean documents have than toxic ones, such as
+    insults that are plain words in another language.
 
     ``docs``: (text, toxic), a bounded sample. A stem must be in more toxic documents than
     chance would put any stem in. Documents that chosen stems already tell count less and
@@ -77,7 +85,7 @@ def learn_stems(docs: DataFrame, max_stems: int = 2000) -> list[bytes]:
 
     totals = docs.agg(F.count(F.lit(1)), F.sum((F.col("toxic") > 0).cast("int"))).first()
     if not totals[1] or totals[1] == totals[0]:
-        return []
+        return [], frozenset()
     share = totals[1] / totals[0]
     counted = docs.select("text", "toxic").mapInArrow(count, "stem binary, clean bigint, toxic bigint")
     sums = staged(counted.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "stems")
@@ -89,6 +97,8 @@ def learn_stems(docs: DataFrame, max_stems: int = 2000) -> list[bytes]:
         .collect()
     )
     candidates = {bytes(r.stem) for r in known}
+    by_hand = F.col("stem").isin(written(INSULTS + JUDGEMENTS))
+    misleading = frozenset(bytes(r.stem) for r in sums.where(by_hand & (F.col("clean") > F.col("toxic"))).collect())
 
     def named(text: str | None) -> list[bytes]:
         return sorted({stem for word in set(normalise(text).split()) for stem in stems(word)} & candidates)
@@ -107,17 +117,17 @@ def learn_stems(docs: DataFrame, max_stems: int = 2000) -> list[bytes]:
         chosen.append(best)
         worth[holders.pop(best)] /= 2
         holders = {stem: held for stem, held in holders.items() if gains[stem] >= least / 2}
-    return chosen
+    return chosen, misleading
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
+def label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 100, abstained: np.ndarray | None = None) -> np.ndarray:
     """Probability of a toxic document for each pattern of votes.
 
     ``votes``: one row per distinct pattern; ``counts``: how many documents have it that are
     known clean, known toxic, or unknown. A generative model with a partly hidden label,
     fitted by expectation maximisation: how often each voter votes for either label, and how
     voters correlate beyond it. A voter that repeats others weighs less by the sum of those
-    correlations.
+    correlations. Where ``abstained`` is true, a voter's silence says nothing about the label.
     """
     share = counts / counts.sum()
     belief = np.clip(votes.mean(axis=1) * 2, 0.01, 0.99)
@@ -133,6 +143,8 @@ def label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.n
         np.fill_diagonal(excess, 0)
         trust = 1 / (1 + np.clip(excess, 0, 1).sum(axis=1))
         told = np.where(votes, np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0])))
+        if abstained is not None:
+            told = np.where(abstained, 0, told)
         odds = np.log(mass[1] / mass[0]) + told @ trust
         after = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         settled = np.abs(after - belief).max() < 1e-6
@@ -157,7 +169,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     step = max(1, labelled.count() // max_labelled)
     sample = labelled.where(F.pmod(F.xxhash64(key), F.lit(step)) == 0).groupBy(key).agg(F.max("toxic").alias("toxic"))
     known = docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key)
-    voters = Voters(learn_stems(staged(known.select("text", "toxic"), "labelled-texts")))
+    voters = Voters(*learn_stems(staged(known.select("text", "toxic"), "labelled-texts")))
 
     def pattern(body: str | None) -> int:
         return sum(vote << i for i, vote in enumerate(voters.votes(body)))
@@ -171,7 +183,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     patterns = np.array([r.pattern for r in counts])
     votes = (patterns[:, None] >> np.arange(voters.count) & 1).astype(float)
     numbers = np.array([[r.clean, r.toxic, r.unknown] for r in counts], float)
-    classifier = Logistic().fit(votes, label_model(votes, numbers), weights=numbers.sum(axis=1))
+    # Lexicons are of different languages, so once one has found a word the others' silence means nothing.
+    abstained = votes.any(axis=1, keepdims=True) & (votes == 0)
+    classifier = Logistic().fit(votes, label_model(votes, numbers, abstained=abstained), weights=numbers.sum(axis=1))
     scores = 1 / (1 + np.exp(-classifier.odds(votes)))
     by_pattern = dict(zip(patterns.tolist(), scores.tolist(), strict=True))
     return voted.select(key, column_function(by_pattern.__getitem__, "double")("pattern").alias("score"))

@@ -92,9 +92,13 @@ def test_quality_is_learnt(spark, data_dir, documents):
 def test_toxicity_is_learnt_from_other_documents(spark, data_dir, documents):
     root = str(data_dir / "sf0.1")
     docs, labels = toxic_documents(spark, root), table(spark, root, "labels")
-    english = table(spark, root, "documents").where("lang = 'en'").select("doc_id")
-    caught, false = held_out_hits(docs.where("held_out").join(english, "doc_id"), labels, "predicted", "toxic")
-    assert caught >= 0.85 and false <= 0.01
+    scored = docs.where("held_out").join(table(spark, root, "documents").select("doc_id", "lang"), "doc_id").cache()
+    assert held_out_hits(scored, labels, "predicted", "toxic")[1] <= 0.01
+    # Hardly any Spanish word is in enough of the labelled toxic documents to be learnt.
+    least = {"en": 0.85, "fr": 0.9, "de": 0.8, "es": 0}
+    caught = {lang: held_out_hits(scored.where(F.col("lang") == lang), labels, "predicted", "toxic") for lang in least}
+    assert all(caught[lang][0] >= share for lang, share in least.items())
+    assert caught["en"][1] <= 0.01
     odd = documents([(1, None), (2, ""), (2, ""), (None, "a b"), (3, "you stupid idiot and pathetic loser, moron")])
     known = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int")
     scores = {r.doc_id: r.score for r in score_toxicity(odd, known).collect()}
