@@ -108,12 +108,12 @@ def judge_urls(
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
-    min_distrust: float = 1e-6,
 ) -> DataFrame:
     """(key, host, path, rule, verdict, trust, distrust) for every row of ``pages``.
 
     The longest rule that fits a URL decides. Where none fits, its host is blocked if it has
-    at least ``min_distrust`` and more distrust than trust. Hosts with most of their pages
+    more distrust than trust: each host's share of either shrinks as hosts are added, so only
+    their ratio counts. Hosts with most of their pages
     allowed by rules are the seeds of trust, those with most blocked the seeds of distrust.
 
     Null URLs and texts without ``://`` have an empty host and path, fit no rule and are
@@ -134,7 +134,7 @@ def judge_urls(
     seeds = judged.select("host", kind.alias("kind"), F.greatest("allow", "block").alias("mass")).where("kind IS NOT NULL")
     felt = spread(host_links(pages, url, html), seeds)
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    own = F.when((distrust >= min_distrust) & (distrust > trust), "block").otherwise("allow")
+    own = F.when(distrust > trust, "block").otherwise("allow")
     hosts = known.join(felt, "host", "full").withColumnRenamed("host", "_host")
     return (
         parts.join(hosts, F.col("host") == F.col("_host"), "left")

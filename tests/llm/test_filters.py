@@ -47,6 +47,12 @@ def test_longest_rule_wins_and_distrust_spreads(spark):
     assert judge_urls(df.where("false"), RULES).count() == 0
 
 
+def test_distrust_reaches_any_number_of_hosts(spark):
+    hosts = spark.range(150_000).select(F.col("id").alias("page_id"), F.format_string("http://h%d.org/", "id").alias("url"), F.lit("<a href=http://bad.com/>").alias("html"))
+    pages = hosts.union(spark.createDataFrame([(-1, "http://bad.com/", "")], hosts.schema))
+    assert judge_urls(pages, RULES).where("verdict <> 'block'").count() == 0
+
+
 def test_spread_is_personalised_pagerank(spark):
     rng = random.Random(2)
     hosts = [f"h{i}" for i in range(12)]
