@@ -119,16 +119,20 @@ def near_duplicates(
     """(key, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest key reachable over links of ``max_distance`` bits or
-    fewer. Null and empty texts have fingerprint 0 and are linked like any other; equal rows
-    share a component; other columns are ignored; an empty table gives no rows.
+    fewer. Rows with a null key are linked like any other but name no component: it is null
+    only where no row has a key. Null and empty texts have fingerprint 0 and are linked like any
+    other; equal rows share a component; other columns are ignored; an empty table gives no rows.
     """
     of = column_function(lambda body: fingerprint(body, shingle_words), "bigint")
     rows = staged(docs.select(F.col(key).cast("bigint").alias("key"), of(text).alias("fingerprint")), "fingerprints")
-    prints = rows.groupBy("fingerprint").agg(F.min("key").alias("node"))
+    # One row per fingerprint: copies meet before the joins, whatever their number. Fingerprints
+    # are their own nodes, as some may have no key.
+    prints = rows.groupBy("fingerprint").agg(F.min("key").alias("first")).withColumn("node", F.col("fingerprint"))
     groups = connected_components(fingerprint_links(prints, max_distance))
-    # One row per fingerprint: copies meet before the join, whatever their number.
-    classes = prints.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    linked = staged(prints.join(groups, "node", "left").select("fingerprint", "first", "component"), "fingerprint-groups")
+    firsts = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
+    classes = linked.join(firsts, "component", "left").select(
+        "fingerprint", F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("component_id")
     )
     return rows.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 

@@ -68,6 +68,14 @@ def test_copies_share_a_group(documents, words):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_without_a_key_are_linked_too(documents, words):
+    near = [words(300) + end for end in ("", " end", " stop")]
+    assert len({fingerprint(t) for t in near}) > 1
+    docs = documents([(None, near[0]), (4, near[1]), (6, near[2]), (None, words(300, 900)), (5, words(300, 2000))])
+    got = sorted(((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(4, 4), (5, 5), (6, 4), (None, 4), (None, None)]
+
+
 def test_later_copies_of_a_passage_go(documents, words):
     shared = "Here is a passage, of many words. It stands in several documents! Nobody needs it twice, or does one?"
     texts = {
