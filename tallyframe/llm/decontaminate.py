@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, free_name, table
+from tallyframe.llm.common import column_function, expand_rows, free_name, staged, table
 
 # Bytes that end a word (all ASCII but letters and digits) become spaces, A-Z lower case.
 NORMALISE = bytes(
@@ -170,6 +171,29 @@ def cut_words(text: str, plain: bytes, hit: np.ndarray) -> tuple[str, list[tuple
     return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass"), spans
 
 
+def item_blocks(items: Iterable[tuple[object, str | None]], max_words: int) -> Iterator[list[tuple[object, str | None]]]:
+    """The items in lists of up to ``max_words`` words; a longer item has a list of its own."""
+    block, held = [], 0
+    for item_id, text in items:
+        count = len(normalise(text).split())
+        if block and held + count > max_words:
+            yield block
+            block, held = [], 0
+        block.append((item_id, text))
+        held += count
+    if block:
+        yield block
+
+
+def report(body: str | None, plain: bytes, hit: np.ndarray, items: Iterable[str], longest: int, max_coverage: float) -> tuple:
+    """The fields of ``FOUND`` for a text with a hit flag per word."""
+    hits, clean, spans = int(hit.sum()), body, []
+    if hits:
+        clean, spans = cut_words(body, plain, hit)
+        clean = clean if hits <= max_coverage * len(hit) else None
+    return len(hit), hits, longest, sorted(set(items)), spans, clean
+
+
 FOUND = (
     "struct<n_words:bigint,n_hit:bigint,longest:bigint,items:array<string>,"
     "spans:array<struct<start:bigint,end:bigint>>,clean:string>"
@@ -184,7 +208,7 @@ def decontaminate(
     item_text: str = "text",
     window: int = 10,
     max_coverage: float = 0.5,
-    max_items: int = 100_000,
+    max_block_words: int = 200_000,
     into: str = "contamination",
 ) -> DataFrame:
     """``docs`` with a struct column ``into`` that tells what each text takes from test items.
@@ -196,26 +220,60 @@ def decontaminate(
     them; ``clean`` is null where over ``max_coverage`` of the words are hit.
 
     Null and empty texts have no words and are their own clean text; items without words or
-    id match nothing; repeated rows are judged each on their own; no items, no hits. The
-    items' automaton goes to every executor, so over ``max_items`` of them are refused.
+    id match nothing; repeated rows are judged each on their own; no items, no hits. An
+    automaton goes to every executor, so it holds ``max_block_words`` words of items; where
+    there are more, all texts are matched with one block of items after another.
     """
-    rows = items.where(F.col(item_key).isNotNull()).select(item_key, item_text).limit(max_items + 1).collect()
-    if len(rows) > max_items:
-        raise ValueError(f"more than {max_items} test items: check them in parts, one call each")
-    shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(map(tuple, rows), window))
+    rows = items.where(F.col(item_key).isNotNull()).select(item_key, item_text).toLocalIterator()
+    blocks = item_blocks(map(tuple, rows), max_block_words)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is not None:
+        return _by_blocks(docs, chain([first, second], blocks), text, window, max_coverage, into)
+    shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(first, window))
 
     def check(body: str | None) -> tuple:
         automaton = shared.value
-        plain, count, hit, found, longest = automaton.match(body)
-        hits, clean, spans = int(hit.sum()), body, []
-        if hits:
-            clean, spans = cut_words(body, plain, hit)
-            clean = clean if hits <= max_coverage * count else None
-        return count, hits, longest, sorted({automaton.ids[i] for i in found}), spans, clean
+        plain, _, hit, found, longest = automaton.match(body)
+        return report(body, plain, hit, (automaton.ids[i] for i in found), longest, max_coverage)
 
     return docs.withColumn(into, column_function(check, FOUND)(text))
 
 
+def _by_blocks(
+    docs: DataFrame, blocks: Iterable[list[tuple[object, str | None]]], text: str, window: int, max_coverage: float, into: str
+) -> DataFrame:
+    """``decontaminate`` with one automaton at a time; hits are merged by row."""
+    row, found = free_name(docs, "row_number"), free_name(docs, "found_by_block")
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+
+    def matches(block: list[tuple[object, str | None]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
+
+        def match(number: int, body: str | None) -> Iterator[tuple]:
+            _, _, hit, items, longest = shared.value.match(body)
+            if longest:
+                edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
+                yield number, longest, edges.tolist(), [shared.value.ids[i] for i in items]
+
+        hits = expand_rows(numbered.select(row, text), match, "number bigint, longest bigint, edges array<int>, items array<string>")
+        hits = staged(hits, "block-hits")
+        shared.destroy()
+        return hits
+
+    def check(body: str | None, parts: list[dict] | None) -> tuple:
+        plain = normalise(body)
+        hit = np.zeros(len(plain.split()), bool)
+        for part in parts or ():
+            for start, end in zip(part["edges"][::2], part["edges"][1::2], strict=True):
+                hit[start:end] = True
+        items = (item for part in parts or () for item in part["items"])
+        return report(body, plain, hit, items, max((part["longest"] for part in parts or ()), default=0), max_coverage)
+
+    every = reduce(DataFrame.union, map(matches, blocks))
+    merged = every.groupBy(F.col("number").alias(row)).agg(F.collect_list(F.struct("longest", "edges", "items")).alias(found))
+    return numbered.join(merged, row, "left").withColumn(into, column_function(check, FOUND)(text, found)).drop(row, found)
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document comes from the benchmark's items, and from how many."""
     docs = table(spark, root, "documents").select("doc_id", "text")

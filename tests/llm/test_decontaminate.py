@@ -48,3 +48,11 @@ def test_passages_are_cut_and_clean_texts_stay(spark, documents, words):
     kept = remove_passages(docs, items)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 5, 6] and kept.columns == docs.columns
     assert decontaminate(docs, items.where("false"), into="found").where("found.n_hit > 0").count() == 0
+
+
+def test_many_items_are_matched_in_blocks(spark, documents, words):
+    items = spark.createDataFrame([(i, words(12, 100 * i)) for i in range(5)], "item_id bigint, text string")
+    texts = {1: f"{words(20, 900)} {words(12, 100)} and {words(12, 300)} {words(30, 950)}", 2: words(12), 3: None, 4: "", 5: words(40, 2000)}
+    docs = documents([*texts.items(), (2, texts[2])])
+    whole, parts = (sorted(map(str, decontaminate(docs, items, max_block_words=n, into="found").collect())) for n in (1000, 25))
+    assert whole == parts and "items=['1', '3']" in parts[0]
