@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,20 @@ NOTICES = {
     "reserved": "All rights reserved.",
 }
 
+HEADERS = {
+    "GPL-2.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+}
+SPDX = ("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")
+
+
+def known_templates() -> dict[str, str]:
+    """The notices, the usual headers, SPDX lines, and the full texts of common licenses."""
+    lines = {f"{name} SPDX line": f"SPDX-License-Identifier: {name}" for name in SPDX}
+    texts = {f"{path.stem} text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    return NOTICES | HEADERS | lines | texts
+
+
 SHINGLE_WORDS = 5
 BITMAP = 1 << 20
 
@@ -60,7 +75,7 @@ class NoticeIndex:
         self.containment, self.bands, self.rows = containment, bands, rows
         self.salts = _mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
         self.groups: dict[tuple[int, int], list[tuple[str, np.ndarray, set[int]]]] = {}
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[tuple[int, int], np.ndarray] = {}
         for name, text in notices.items():
             words = normalise(text).split()
             if words:
@@ -68,7 +83,7 @@ class NoticeIndex:
                 found = shingles(words, size)
                 keys = set(self._keys(found[None, :])[0].tolist())
                 self.groups.setdefault((size, len(found)), []).append((name, np.unique(found), keys))
-                self.known.setdefault(size, np.zeros(BITMAP, bool))[found & np.uint64(BITMAP - 1)] = True
+                self.known.setdefault((size, len(found)), np.zeros(BITMAP, bool))[found & np.uint64(BITMAP - 1)] = True
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         """Band keys of each row of shingle hashes."""
@@ -80,14 +95,16 @@ class NoticeIndex:
         return keys
 
     def find(self, text: str | None) -> Iterator[tuple[str, int, int, float]]:
-        """(notice, first word, words, containment) of the best place of each notice in a text."""
+        """(notice, first word, words, containment) of every place of each notice in a text."""
         words = normalise(text).split()
-        hashed = {size: shingles(words, size) for size in self.known}
-        near = {size: np.flatnonzero(self.known[size][h & np.uint64(BITMAP - 1)]) for size, h in hashed.items()}
+        hashed = {size: shingles(words, size) for size in {size for size, _ in self.known}}
         for (size, length), notices in self.groups.items():
-            at, step = near[size], max(1, length // 8)
-            if not len(at):
+            at = np.flatnonzero(self.known[size, length][hashed[size] & np.uint64(BITMAP - 1)])
+            step = max(1, length // 8)
+            # A text with fewer known shingles can't contain enough of any notice.
+            if len(at) < max(1, self.containment * min(len(wanted) for _, wanted, _ in notices)):
                 continue
+            places: dict[str, set[tuple[float, int, int]]] = {name: set() for name, _, _ in notices}
             # Windows without any known shingle have no containment, so they need no bands.
             last = max(0, len(hashed[size]) - length)
             reach = np.arange(-(length - 1) // step, 1)
@@ -96,39 +113,44 @@ class NoticeIndex:
                 windows = hashed[size][np.minimum(block[:, None] + np.arange(length), len(hashed[size]) - 1)]
                 keys = self._keys(windows)
                 for name, wanted, bands in notices:
-                    best = (0.0, 0, 0)
                     for k in np.flatnonzero(np.isin(keys, np.array(list(bands), np.uint64)).any(axis=1)):
                         start = max(0, int(block[k]) - length // 4)
                         around = hashed[size][start : int(block[k]) + length + length // 4]
-                        shared = np.flatnonzero(np.isin(around, wanted))
-                        if len(shared):
-                            held = float(np.isin(wanted, around).mean())
-                            best = max(best, (held, -start - int(shared[0]), int(shared[-1] - shared[0]) + size))
-                    if best[0] >= self.containment:
-                        yield name, -best[1], best[2], best[0]
+                        known = np.isin(around, wanted)
+                        # The part as long as the notice that shares most, so that a next copy stays out.
+                        sums = np.concatenate(([0], np.cumsum(known)))
+                        fit = int(np.argmax(sums[length:] - sums[:-length])) if len(around) > length else 0
+                        for first, part in ((fit, around[fit : fit + length]), (0, around)):
+                            held = float(np.isin(wanted, part).mean())
+                            if held >= self.containment:
+                                shared = np.flatnonzero(known[first : first + len(part)])
+                                places[name].add((held, -start - first - int(shared[0]), int(shared[-1] - shared[0]) + size))
+                                break
+            for name, found in places.items():
+                taken: list[tuple[int, int]] = []
+                for held, first, count in sorted(found, reverse=True):
+                    if all(-first >= end or -first + count <= begin for begin, end in taken):
+                        taken.append((-first, -first + count))
+                        yield name, -first, count, held
 
 
 def find_notices(
     docs: DataFrame,
-    notices: Mapping[str, str] = NOTICES,
+    notices: Mapping[str, str] | None = None,
     text: str = "text",
     containment: float = 0.8,
     into: str = "licenses",
 ) -> DataFrame:
-    """``docs`` with ``into``: the notices in each whole text, and where.
+    """``docs`` with ``into``: all places of notices in each whole text; by default of ``known_templates``.
 
     An entry has the ``notice``, its ``first_word`` and number of ``words``, and the share of
     its shingles ``contained`` there. Case and punctuation don't matter. Null and empty texts
     and texts without a notice have an empty list; equal rows have equal lists.
     """
-    index = NoticeIndex(notices, containment)
+    index = NoticeIndex(known_templates() if notices is None else notices, containment)
 
     def scan(body: str | None) -> list[tuple]:
-        found: dict[str, tuple] = {}
-        for entry in index.find(body):
-            if entry[0] not in found or entry[3] > found[entry[0]][3]:
-                found[entry[0]] = entry
-        return [found[name] for name in sorted(found)]
+        return sorted(index.find(body))
 
     kind = "array<struct<notice:string,first_word:bigint,words:int,contained:double>>"
     return docs.withColumn(into, column_function(scan, kind)(text))

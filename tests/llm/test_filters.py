@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.common import table
-from tallyframe.llm.licenses import NOTICES, find_notices
+from tallyframe.llm.licenses import NOTICES, NoticeIndex, find_notices, known_templates
 from tallyframe.llm.quality import document_quality, fit_quality, keep_good
 from tallyframe.llm.toxicity import held_out, label_model, score_toxicity, toxic_documents
 from tallyframe.llm.urls import judge_urls, spread
@@ -140,3 +140,12 @@ def test_notices_are_found_in_place(documents, words):
     assert [(n.notice, n.first_word, n.contained) for n in got[1]] == [("GPL-3.0", 400, 1.0)]
     assert [n.notice for n in got[2]] == ["GPL-3.0"] and 0.8 <= got[2][0].contained < 1
     assert got[3] == got[4] == got[5] == [] and [n.notice for n in got[6]] == sorted(NOTICES)
+
+
+def test_license_texts_and_all_places_are_found(words):
+    known = known_templates()
+    index = NoticeIndex(known, 0.8)
+    for name, text in known.items():
+        assert (name, 50) in {(n, first) for n, first, _, _ in index.find(f"{words(50)} {text} {words(70, 100)}")}
+    twice = f"{words(9)} {NOTICES['MIT']} {NOTICES['MIT']} {words(400, 20)} {NOTICES['MIT']}"
+    assert sorted(first for name, first, _, _ in index.find(twice) if name == "MIT") == [9, 14, 419]
