@@ -16,10 +16,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, staged, table
+from tallyframe.llm.common import column_function, numbered, staged, table
 
 # On UTF-8 bytes in lower case: digits, letters and everything outside ASCII.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -132,20 +132,6 @@ def nth_key(keys: DataFrame, n: int) -> tuple[int, int]:
         written = written or left
 
 
-def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """``rows`` with their place in ``order`` from 1, as ``name``: sorted in ranges, then shifted by
-    the sizes of the ranges before. Only those sizes, one row a partition, meet in one task."""
-    placed = staged(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
-    part = F.shiftright("_place", 33)  # the upper bits of the place are the partition's number
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = sizes.select("_part", earlier.alias("_offset"))
-    inside = F.col("_place") - F.shiftleft(part, 33)
-    return placed.join(F.broadcast(offsets), part == F.col("_part")).select(
-        *rows.columns, (F.col("_offset") + inside + 1).alias(name)
-    )
-
-
 def resample(
     docs: DataFrame,
     target: DataFrame,
