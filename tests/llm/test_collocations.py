@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from tallyframe.llm.collocations import collocations, permute, unpermute
+from tallyframe.llm.collocations import Keys, collocations, pack, unpack
 
 DOCS = "doc_id bigint, text string, lang string, phrase string, n int, shard int"
 
@@ -58,7 +58,19 @@ def test_no_frequent_phrases(spark):
     assert collocations(spark.createDataFrame([(1, "a b", "en", "", 0, 0)], DOCS)).count() == 0
 
 
-def test_permutation_can_be_undone():
-    keys = np.array([0, 1, 2**64 - 1, 2**32, 12345678901234567890], np.uint64)
-    assert (unpermute(permute(keys)) == keys).all()
-    assert len(set((permute(np.arange(64, dtype=np.uint64)) >> np.uint64(58)).tolist())) > 32
+def test_keys_can_be_read_back():
+    rng = np.random.default_rng(5)
+    for upper, lower, runs in ((32, 32, 9), (1, 1, 5), (17, 14, 6)):
+        keys = Keys(upper, lower, runs)
+        first, last = (np.append(rng.integers(0, 2**bits, 500, np.uint64), np.uint64(2**bits - 1)) for bits in (upper, lower))
+        scattered = np.unique(keys.scatter(first, last))
+        parts = [keys.join(run, rest) for run, _, rest in keys.split(scattered)]
+        assert (np.concatenate(parts) == scattered).all()
+        assert set(keys.gather(scattered).tolist()) == {int(f) << lower | int(l) for f, l in zip(first, last)}
+
+
+def test_numbers_are_packed_tightly():
+    for values in ([], [0], [255, 256], [2**64 - 1, 0, 7]):
+        packed = pack(np.array(values, np.uint64))
+        assert unpack(packed).tolist() == values
+    assert len(pack(np.arange(200))) == 201
