@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.common import staged, table
+from tallyframe.llm.common import bucketed, staged, table
 from tallyframe.operators.ranks import top_k
 
 # On UTF-8 bytes: what ends a piece of text, or a word.
@@ -298,7 +298,7 @@ def frequent_phrases(
 ) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that ``docs`` (lang, text) hold ``min_count`` times in a language,
     as (lang, phrase, size, a), and the number of words of each language, as (lang, n)."""
-    shards = staged(text_shards(docs, shard_words), "text-shards")
+    shards = bucketed(text_shards(docs, shard_words), "shard", "text-shards")
     languages = staged(shards.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
     total = languages.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # So many runs that each gets about ``run_words`` entries at most.
@@ -310,7 +310,7 @@ def frequent_phrases(
     merged = staged(frequent_words(shards, runs, min_count), "frequent-words")
     words = numbered_rows(merged, "lang", "words", "totals").select("id", "lang", F.col("words").alias("phrase"), F.col("totals").alias("a"), F.lit(1).alias("size"))
     found = shorter = words = staged(words, "words")
-    state = staged(with_word_ids(shards, merged), "word-ids")
+    state = bucketed(with_word_ids(shards, merged), "shard", "word-ids")
     lower = width(words)
     for size in range(2, longest + 1):
         keys = Keys(width(shorter), lower, runs)
@@ -326,7 +326,7 @@ def frequent_phrases(
         shorter = staged(phrases.select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a", F.lit(size).alias("size")), "phrases")
         found = found.union(shorter)
         if size < longest:
-            state = staged(narrowed(state, merged, size, keys), "phrase-ids")
+            state = bucketed(narrowed(state, merged, size, keys), "shard", "phrase-ids")
     return found.select("lang", "phrase", "size", "a"), languages
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +30,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` written in as many buckets by ``key`` as the session has shuffle partitions, and read back.
+
+    Joined on ``key``, it stays where it is, and only the other side is shuffled. The catalog knows the
+    table just until it has been read; its files lie where those of ``staged`` do.
+    """
+    spark = df.sparkSession
+    label = f"{name}_{uuid4().hex}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", run_dir(spark, name)).saveAsTable(label)
+    table = spark.table(label)
+    spark.sql(f"DROP TABLE {label}")
+    return table
+
+
 def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``rows`` with their place in ``order`` from 1, as ``name``: sorted in ranges, then shifted by
     the sizes of the ranges before. Only those sizes, one row a partition, meet in one task."""
