@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.common import table
+from tallyframe.llm.decontaminate import normalise
 from tallyframe.llm.licenses import NOTICES, NoticeIndex, find_notices, known_templates
 from tallyframe.llm.quality import document_quality, fit_quality, keep_good
 from tallyframe.llm.toxicity import held_out, label_model, score_toxicity, toxic_documents
@@ -100,8 +101,7 @@ def test_toxicity_is_learnt_from_other_documents(spark, data_dir, documents):
     docs, labels = toxic_documents(spark, root), table(spark, root, "labels")
     scored = docs.where("held_out").join(table(spark, root, "documents").select("doc_id", "lang"), "doc_id").cache()
     assert held_out_hits(scored, labels, "predicted", "toxic")[1] <= 0.01
-    # Hardly any Spanish word is in enough of the labelled toxic documents to be learnt.
-    least = {"en": 0.85, "fr": 0.9, "de": 0.8, "es": 0}
+    least = {"en": 0.88, "fr": 0.9, "de": 0.8, "es": 0.8}
     caught = {lang: held_out_hits(scored.where(F.col("lang") == lang), labels, "predicted", "toxic") for lang in least}
     assert all(caught[lang][0] >= share for lang, share in least.items())
     assert caught["en"][1] <= 0.01
@@ -130,6 +130,7 @@ def test_notices_are_found_in_place(documents, words):
     texts = {
         1: f"{words(400)} {notice.upper()} {words(300, 500)}",
         2: f"{words(50)} this work is licensed under the GNU General Public License version 2",
+        7: f"{words(50)} That Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         3: None,
         4: "",
         5: "This work is licensed, under protest, to nobody. " * 300,
@@ -138,14 +139,50 @@ def test_notices_are_found_in_place(documents, words):
     docs = documents([*texts.items(), (4, "")])
     got = {r.doc_id: r.licenses for r in find_notices(docs).collect()}
     assert [(n.notice, n.first_word, n.contained) for n in got[1]] == [("GPL-3.0", 400, 1.0)]
-    assert [n.notice for n in got[2]] == ["GPL-3.0"] and 0.8 <= got[2][0].contained < 1
+    assert [n.notice for n in got[2]] == ["GPL-2.0"]
+    assert [n.notice for n in got[7]] == ["MPL-2.0"] and 0.8 <= got[7][0].contained < 1
     assert got[3] == got[4] == got[5] == [] and [n.notice for n in got[6]] == sorted(NOTICES)
 
 
-def test_license_texts_and_all_places_are_found(words):
+def test_each_license_is_told_from_its_siblings(words):
     known = known_templates()
     index = NoticeIndex(known, 0.8)
     for name, text in known.items():
-        assert (name, 50) in {(n, first) for n, first, _, _ in index.find(f"{words(50)} {text} {words(70, 100)}")}
+        found = [(n, first) for n, first, _, _ in index.find(f"{words(50)} {text} {words(70, 100)}")]
+        assert found == [(name, 50)]
+    unknown = "This work is licensed under the GNU General Public License, version 4."
+    assert list(index.find(unknown)) == []
     twice = f"{words(9)} {NOTICES['MIT']} {NOTICES['MIT']} {words(400, 20)} {NOTICES['MIT']}"
-    assert sorted(first for name, first, _, _ in index.find(twice) if name == "MIT") == [9, 14, 419]
+    assert [(name, first) for name, first, _, _ in index.find(twice)] == [("MIT", 9), ("MIT", 14), ("MIT", 419)]
+
+
+def test_places_are_those_of_a_scan_of_every_window():
+    notices = {name: NOTICES[name] for name in ("GPL-3.0", "CC-BY-4.0", "MPL-2.0")}
+    index = NoticeIndex(notices, 0.8)
+    rng = random.Random(8)
+    for _ in range(300):
+        text = []
+        for _ in range(3):
+            notice = normalise(rng.choice(list(notices.values()))).split()
+            for _ in range(rng.randrange(3)):  # a word changed, or left out
+                notice[rng.randrange(len(notice))] = rng.choice([b"x", b""])
+            text += [b"y%d" % rng.randrange(99) for _ in range(rng.randrange(30))] + [w for w in notice if w]
+        words = b" ".join(text).decode()
+        found = {(name, first) for name, first, _, _ in index.find(words)}
+        for name, notice in notices.items():
+            wanted = normalise(notice).split()
+            shingles = {tuple(wanted[i : i + 5]) for i in range(len(wanted) - 4)}
+            numbers = {w for w in wanted if w.isdigit()}
+
+            def places(length):
+                """Starts of what stretches of ``length`` words hold of the notice, if it is enough."""
+                for i in range(len(text)):
+                    stretch = text[i : i + length]
+                    held = [j for j in range(len(stretch) - 4) if tuple(stretch[j : j + 5]) in shingles]
+                    if len({tuple(stretch[j : j + 5]) for j in held}) >= 0.8 * len(shingles) and numbers <= set(stretch[held[0] : held[-1] + 5]):
+                        yield i + held[0]
+
+            own = {first for other, first in found if other == name}
+            # All that fits in the notice's length must be found, and what is found may have words put in.
+            assert all(any(abs(at - first) < len(wanted) for first in own) for at in places(len(wanted)))
+            assert own <= set(places(2 * len(wanted)))
