@@ -12,9 +12,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: bigint); component is its smallest node.
 
     Each round points every node's larger neighbours, then its smaller ones, at the smallest
-    node next to it, so chains shrink by a factor and links never multiply. Minima are
-    aggregated before they move; the joins have two shuffled sides, which adaptive execution
-    splits where one node has very many links. Ends when a round changes nothing.
+    node next to it, so chains shrink by a factor and links never multiply. Minima are written
+    before they are joined, so that adaptive execution can split the links of a node that has very
+    many. Ends when a round changes nothing.
     """
     edges = staged(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
@@ -25,10 +25,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         if before[0] == 0:
             break
         both = edges.union(edges.select("v", "u"))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        low = staged(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = staged(large, "large-star")
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        low = staged(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = (
             large.join(low, "u")
             .where("v <> m")

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import column_function, expand_rows, free_name, table
+from tallyframe.llm.common import column_function, expand_rows, free_name, staged, table
 from tallyframe.llm.decontaminate import normalise
 
 # A unit ends with its line or with a sentence: one mark after a word, then white space.
@@ -51,7 +51,8 @@ def repeated_units(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, repeats): per document its units and lines that occur earlier, by key and then position.
 
     Only digests and places are shuffled. Places of a digest are reduced to the first before
-    they move, and the join back has two shuffled sides, so a very common line is split.
+    they move, and written before they are joined back: so the places of a very common line are
+    shuffled on their own, and adaptive execution can split them over several tasks.
     """
     found = expand_rows(
         docs.select(F.col(key).cast("bigint"), text),
@@ -71,7 +72,7 @@ def repeated_units(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
     again = {kind: (F.col(kind) & (place > F.col(f"first_{kind}"))).alias(kind) for kind in ("unit", "line")}
     return (
-        found.join(first, "digest")
+        found.join(staged(first, "first-places"), "digest")
         .select("key", "position", "start", "end", "words", *again.values(), "digest")
         .where("unit OR line")
         .groupBy("key")
@@ -146,7 +147,9 @@ def remove_repeats(
     Units under ``min_words`` words are too common to tell copies by, so they go along with
     longer neighbours but don't count. Null and empty texts
     have no units and stay as they are, as do rows with a null key. Rows that share a key count
-    as one document: what one of them repeats of another is kept only once.
+    as one document: what one of them repeats of another is kept only once, but what stands at the
+    same place in several of them is taken for one, so equal rows stay equal. An existing column
+    ``into`` is replaced.
     """
     repeats = repeated_units(docs.where(F.col(key).isNotNull()), key, text)
 

@@ -95,6 +95,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, posting_rows: in
         .where(F.col("n") > posting_rows)
         .select("positions", "held", F.ceil(F.col("n") / posting_rows).cast("int").alias("parts"))
     )
+    # Written first, this short table doesn't tie the lists to one shuffle by position, which would keep the parts together.
+    long_lists = staged(long_lists, "long-lists")
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), parts - 1))
@@ -130,10 +132,12 @@ def near_duplicates(
     prints = rows.groupBy("fingerprint").agg(F.min("key").alias("first")).withColumn("node", F.col("fingerprint"))
     groups = connected_components(fingerprint_links(prints, max_distance))
     linked = staged(prints.join(groups, "node", "left").select("fingerprint", "first", "component"), "fingerprint-groups")
-    firsts = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
+    # Tables are written before a join wherever a large group or a common fingerprint may have to be split in it.
+    firsts = staged(linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least")), "group-firsts")
     classes = linked.join(firsts, "component", "left").select(
         "fingerprint", F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("component_id")
     )
+    classes = staged(classes, "fingerprint-classes")
     return rows.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 

@@ -86,7 +86,7 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 20, keep: float = 0
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
         links.select(F.lit("distrust"), "target", "source", "links")
     )
-    total = ways.groupBy("kind", "host").agg(F.sum("links").alias("total"))
+    total = staged(ways.groupBy("kind", "host").agg(F.sum("links").alias("total")), "link-totals")
     ways = staged(ways.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("total")).alias("share")), "host-links")
     sums = seeds.groupBy("kind").agg(F.sum("mass").alias("sum"))
     start = staged(seeds.join(sums, "kind").select("kind", "host", (F.col("mass") / F.col("sum")).alias("mass")), "host-seeds")
@@ -135,7 +135,7 @@ def judge_urls(
     felt = spread(host_links(pages, url, html), seeds)
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     own = F.when(distrust > trust, "block").otherwise("allow")
-    hosts = known.join(felt, "host", "full").withColumnRenamed("host", "_host")
+    hosts = staged(known.join(felt, "host", "full").withColumnRenamed("host", "_host"), "judged-hosts")
     return (
         parts.join(hosts, F.col("host") == F.col("_host"), "left")
         .withColumn("fit", fitting_rule("rules", "path"))

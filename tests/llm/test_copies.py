@@ -96,9 +96,10 @@ def test_later_copies_of_a_passage_go(documents, words):
     assert remove_repeats(docs.where("false")).count() == 0
 
 
-def test_a_repeated_row_leaves_one_text(documents, words):
+def test_repeated_rows_stay_equal(documents, words):
     docs = documents([(1, words(40)), (1, words(40)), (2, words(40)), (5, words(30, 500))])
     kept = drop_repeats(docs)
+    assert [r.text for r in kept.collect() if r.doc_id == 1] == [words(40)] * 2
     assert {r.doc_id: r.n_chars for r in kept.collect()}[5] == len(words(30, 500)) and kept.columns == docs.columns
     assert 2 not in {r.doc_id for r in kept.collect()}
 
