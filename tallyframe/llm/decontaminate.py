@@ -35,7 +35,7 @@ class ItemAutomaton:
 
     def __init__(self, items: Iterable[tuple[object, str | None]], window: int):
         self.window = window
-        self.ids: list[str] = []
+        self.ids: list[str | None] = []
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -44,7 +44,7 @@ class ItemAutomaton:
             words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in normalise(text).split()]
             if words:
                 sequences.append(words)
-                self.ids.append(str(item_id))
+                self.ids.append(None if item_id is None else str(item_id))
         for words in sequences:
             last = 0
             for word in words:
@@ -219,12 +219,13 @@ def decontaminate(
     ``spans`` of hit words as byte ranges of the UTF-8 text, and ``clean``, the text without
     them; ``clean`` is null where over ``max_coverage`` of the words are hit.
 
-    Null and empty texts have no words and are their own clean text; items without words or
-    id match nothing; repeated rows are judged each on their own; no items, no hits. An
+    Null and empty texts have no words and are their own clean text; items without words match
+    nothing; words of items without an id are hit, but ``items`` can't name these; an existing column
+    ``into`` is replaced; repeated rows are judged each on their own; no items, no hits. An
     automaton goes to every executor, so it holds ``max_block_words`` words of items; where
     there are more, all texts are matched with one block of items after another.
     """
-    rows = items.where(F.col(item_key).isNotNull()).select(item_key, item_text).toLocalIterator()
+    rows = items.select(item_key, item_text).toLocalIterator()
     blocks = item_blocks(map(tuple, rows), max_block_words)
     first, second = next(blocks, []), next(blocks, None)
     if second is not None:
@@ -234,11 +235,16 @@ def decontaminate(
     def check(body: str | None) -> tuple:
         automaton = shared.value
         plain, _, hit, found, longest = automaton.match(body)
-        return report(body, plain, hit, (automaton.ids[i] for i in found), longest, max_coverage)
+        return report(body, plain, hit, named(automaton, found), longest, max_coverage)
 
     return docs.withColumn(into, column_function(check, FOUND)(text))
 
 
+def named(automaton: ItemAutomaton, items: Iterable[int]) -> list[str]:
+    """Ids of the items that have one."""
+    return [name for i in items if (name := automaton.ids[i]) is not None]
+
+
 def _by_blocks(
     docs: DataFrame, blocks: Iterable[list[tuple[object, str | None]]], text: str, window: int, max_coverage: float, into: str
 ) -> DataFrame:
@@ -253,7 +259,7 @@ def _by_blocks(
             _, _, hit, items, longest = shared.value.match(body)
             if longest:
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
-                yield number, longest, edges.tolist(), [shared.value.ids[i] for i in items]
+                yield number, longest, edges.tolist(), named(shared.value, items)
 
         hits = expand_rows(numbered.select(row, text), match, "number bigint, longest bigint, edges array<int>, items array<string>")
         hits = staged(hits, "block-hits")

@@ -39,14 +39,15 @@ def test_hits_are_those_of_a_plain_search():
 
 def test_passages_are_cut_and_clean_texts_stay(spark, documents, words):
     item = "Which of these Éclairs, if any, was eaten by the seven dwarfs first?"
-    items = spark.createDataFrame([(1, item), (2, None), (3, ""), (None, "w1x"), (4, "Short one")], "item_id bigint, text string")
-    texts = {1: f"{words(30)}; {item.upper()} {words(30, 50)}", 2: item, 3: None, 4: "", 5: words(9000), 6: f"a short, one {words(9)}"}
+    items = spark.createDataFrame([(1, item), (2, None), (3, ""), (None, words(12, 700)), (4, "Short one")], "item_id bigint, text string")
+    texts = {1: f"{words(30)}; {item.upper()} {words(30, 50)}", 2: item, 3: None, 4: "", 5: words(9000), 6: f"a short, one {words(9)}", 8: f"{words(12, 700)} {words(30, 60)}"}
     docs = documents([*texts.items(), (5, texts[5])])
     got = {r.doc_id: r.found for r in decontaminate(docs, items, into="found").collect()}
     assert got[1].items == ["1"] and got[1].n_hit == 13 and got[1].longest == 13 and got[6].items == ["4"]
     assert got[1].clean == f"{words(30)}; ? {words(30, 50)}" and got[2].clean is None and got[3].clean is None
+    assert got[8].n_hit == 12 and got[8].items == []  # the item has no id
     kept = remove_passages(docs, items)
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 5, 6] and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 5, 6, 8] and kept.columns == docs.columns
     assert decontaminate(docs, items.where("false"), into="found").where("found.n_hit > 0").count() == 0
 
 
