@@ -141,8 +141,9 @@ def build_index(vectors: DataFrame, max_routes: int = 256, tree_rows: int = 8192
 
     Vectors go to the nearest of up to ``max_routes`` sampled ones. Where that are more than
     ``tree_rows``, they are dealt over several trees, so no task gets a whole hot region.
-    Every vector is in one tree.
+    Every vector is in one tree, but for those without components, which take no part.
     """
+    vectors = vectors.where(F.size("vector") > 0)
     routes = min(max_routes, max(1, round(vectors.count() / tree_rows)))
     heads = [r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(routes).collect()]
     by_width = {n: np.array([h for h in heads if len(h) == n], float) for n in {len(h) for h in heads}}
@@ -174,8 +175,10 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 1024)
 
     ``queries``: (id, vector). Queries travel in blocks to every tree, which keeps its own
     best ``k`` for each; only those are compared across trees. A query's own id, and vectors
-    of another length, are no candidates.
+    of another length, are no candidates. Queries without components find nothing. An id is one
+    query, with its smallest vector, however many rows have it; in the index each row counts.
     """
+    queries = queries.where(F.size("vector") > 0).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // block_rows))
     packed = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list("id").alias("query_ids"), F.collect_list("vector").alias("query_vectors")
