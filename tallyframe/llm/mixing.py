@@ -128,10 +128,11 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``taken``: how many of its words the mix takes, repeats counted.
+    """The ``docs`` that the mix takes words of, with ``taken``: how many, repeats counted.
 
-    Rows with a null ``doc_id`` are taken 0 times, as nothing could name them.
+    The words taken are in proportion to the sources' targets. Documents without words go, as do those
+    with a null ``doc_id``, as nothing could name them.
     """
     into = free_name(docs, "taken")
     mixed = mix(docs.where("doc_id IS NOT NULL"), cycling_weight()).groupBy("doc_id").agg(F.max("taken").alias(into))
-    return docs.join(mixed, "doc_id", "left").select(*docs.columns, F.coalesce(into, F.lit(0)).alias(into))
+    return docs.join(mixed.where(F.col(into) > 0), "doc_id").select(*docs.columns, into)

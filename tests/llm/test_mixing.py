@@ -46,4 +46,4 @@ def test_documents_add_up_to_the_targets(documents, words):
 def test_odd_tables(documents):
     assert mix(documents([(1, None), (2, "")]), cycling_weight()).where("taken <> 0").count() == 0
     assert mix(documents([(1, "a")]).where("false"), cycling_weight()).count() == 0
-    assert take_mix(documents([(None, "a b"), (1, "a b")])).count() == 2
+    assert [r.doc_id for r in take_mix(documents([(None, "a b"), (1, "a b"), (2, "")])).collect()] == [1]
