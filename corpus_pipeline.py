@@ -33,7 +33,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Says how many words of each document the mix takes."""
+    """Keeps the documents that the mix takes, and says how many words of each."""
     return take_mix(docs)
 
 
