@@ -205,3 +205,24 @@ def forecast_volume(sales: DataFrame, months: int = 12) -> DataFrame:
         (mean["mean_v"] + F.col("slope") * (F.col("t") - mean["mean_t"])).alias("forecast"),
         "history_months",
     )
+
+
+def suspect_volumes(sales: DataFrame, limit: float = 6) -> DataFrame:
+    """Published figures far from what their product and state usually report.
+
+    Far is more than ``limit`` times the group's median absolute deviation from its median; if that is
+    0, any other figure is. Null products and states form groups too. Spark's percentile keeps one
+    count per distinct volume of a group, so repeated figures take no room.
+    """
+    group = {"_product": "product", "_uf": "uf"}
+
+    def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        medians = rows.groupBy(*group.values()).agg(F.median(value).alias(name)).withColumnsRenamed({v: k for k, v in group.items()})
+        same = [F.col(k).eqNullSafe(F.col(v)) for k, v in group.items()]
+        return rows.join(medians, same).drop(*group)
+
+    known = sales.filter("volume IS NOT NULL").select("product", "uf", "year_month", "volume")
+    away = F.abs(F.col("volume") - F.col("median"))
+    rated = with_median(with_median(known, F.col("volume"), "median"), away, "mad")
+    score = F.try_divide(F.col("volume") - F.col("median"), F.col("mad"))
+    return rated.filter(away > limit * F.col("mad")).withColumn("score", score)

@@ -52,6 +52,10 @@ def forecast_volume(spark: SparkSession, root: str) -> DataFrame:
     return ops.forecast_volume(_sales(spark, root))
 
 
+def suspect_volumes(spark: SparkSession, root: str, limit: float = 6) -> DataFrame:
+    return ops.suspect_volumes(_sales(spark, root), limit)
+
+
 # DuckDB statements of the same reports over the delivered tables (views named by table), used
 # by the test suite to check the Spark plans.
 PRODUCT_MONTH_TOTALS_SQL = """
