@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import exact_sum, round_half_even
 from tallyframe.operators.pivots import CACHE_KEY, cache_layouts, record_has_bad_index
+from tallyframe.sources.lake import written
 
 
 def duplicate_deliveries(files: DataFrame) -> DataFrame:
@@ -35,17 +36,17 @@ def late_deliveries(files: DataFrame, max_delay_days: float = 7) -> DataFrame:
 
 
 def cache_health(fields: DataFrame, records: DataFrame) -> DataFrame:
-    """Per cache that has fields: whether it has records and whether any index is out of range."""
-    layouts = cache_layouts(fields, {}).select(*CACHE_KEY, "_sizes")
-    per_cache = (
-        records.join(layouts, CACHE_KEY, "inner")
-        .groupBy(*CACHE_KEY)
-        .agg(F.max(record_has_bad_index(F.col("cells"), F.col("_sizes"))).alias("bad_index"))
-    )
-    return layouts.join(per_cache, CACHE_KEY, "left").select(
-        *CACHE_KEY,
-        F.col("bad_index").isNotNull().alias("has_records"),
-        F.coalesce("bad_index", F.lit(False)).alias("bad_index"),
+    """Per cache that has fields: whether it has records and whether any index is out of range.
+
+    The records that point out of range are written before they are reduced to caches, since an
+    aggregate right after the join would keep a hot cache in one task.
+    """
+    layouts = written(cache_layouts(fields, {}).select(*CACHE_KEY, "_sizes"), "cache-sizes")
+    outside = records.join(layouts, CACHE_KEY).where(record_has_bad_index(F.col("cells"), F.col("_sizes")))
+    bad = written(outside.select(*CACHE_KEY), "bad-records").distinct().withColumn("_bad", F.lit(True))
+    filled = records.select(*CACHE_KEY).distinct().withColumn("_filled", F.lit(True))
+    return layouts.join(filled, CACHE_KEY, "left").join(bad, CACHE_KEY, "left").select(
+        *CACHE_KEY, F.col("_filled").isNotNull().alias("has_records"), F.col("_bad").isNotNull().alias("bad_index")
     )
 
 

@@ -3,9 +3,9 @@
 Records are the large table; fields, dictionaries and the catalog grow with the number of
 caches, not of records. Each cache's layout is folded into one row (field positions and
 dictionaries), and records are decoded by joining that row on ``(workbook_id, cache_id)``
-and indexing arrays -- no explode-and-regroup of cells. Adaptive execution broadcasts the
-layout side when its measured size is small and otherwise splits the skewed cache (the
-consolidated workbook holds a large share of all records) over several tasks.
+and indexing arrays -- no explode-and-regroup of cells. Layouts are written before the join.
+Adaptive execution then broadcasts them if their measured size is small, and else splits the
+records of a hot cache (the consolidated workbook holds a large share) over several tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.schema import DETAIL_COLUMNS, DETAIL_NUMBER_FIELDS, DETAIL_TEXT_FIELDS
 from tallyframe.operators.sheets import with_range_bounds
+from tallyframe.schema import DETAIL_COLUMNS, DETAIL_NUMBER_FIELDS, DETAIL_TEXT_FIELDS
+from tallyframe.sources.lake import written
 
 CACHE_KEY = ["workbook_id", "cache_id"]
 
@@ -63,7 +64,7 @@ def decoded_cells(fields: DataFrame, records: DataFrame) -> DataFrame:
     is decoded inside the record's array before the explode, so neither the exploded rows
     nor copies of a field's dictionary are shuffled or repeated per cell.
     """
-    joined = records.join(field_maps(fields), CACHE_KEY, "left")
+    joined = records.join(written(field_maps(fields), "cache-fields"), CACHE_KEY, "left")
 
     def pair(c: Column, i: Column) -> Column:
         f = F.try_element_at(F.col("_fields"), i)
@@ -165,7 +166,7 @@ def decode_records(
     An absent field gives null; fields that are not wanted (such as a distributor field) are
     dropped.
     """
-    layouts = cache_layouts(fields, {**text_fields, **number_fields})
+    layouts = written(cache_layouts(fields, {**text_fields, **number_fields}), "cache-layouts")
     joined = records.join(layouts, CACHE_KEY, "inner")
     return joined.select(
         *CACHE_KEY,
@@ -177,20 +178,28 @@ def decode_records(
 
 def decode_sources(sources: DataFrame, fields: DataFrame, records: DataFrame) -> DataFrame:
     """Decoded records of the caches behind ``sources`` (workbook_id, sheet, cache_id)."""
-    return decode_records(records.join(sources.select(*CACHE_KEY).distinct(), CACHE_KEY, "left_semi"), fields)
+    return decode_records(records, fields.join(sources.select(*CACHE_KEY), CACHE_KEY, "left_semi"))
+
+
+def bad_caches(decoded: DataFrame) -> DataFrame:
+    """Caches with an index outside its dictionary."""
+    return written(decoded.filter("_bad").select(*CACHE_KEY).distinct(), "bad-caches")
 
 
-def quarantined_sources(sources: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Sources whose cache has an index outside its dictionary, with the reason."""
-    bad = decoded.filter("_bad").select(*CACHE_KEY).distinct()
-    return sources.join(bad, CACHE_KEY, "left_semi").select("workbook_id", "sheet", F.lit("bad_index").alias("reason"))
+def quarantined_sources(sources: DataFrame, bad: DataFrame) -> DataFrame:
+    """Sources whose cache is among the ``bad_caches``, with the reason. Keeps their other columns."""
+    return sources.join(bad, CACHE_KEY, "left_semi").withColumn("reason", F.lit("bad_index"))
 
 
-def detail_of_sources(sources: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Wide detail rows of the sources that are not quarantined, one per record."""
-    bad = decoded.filter("_bad").select(*CACHE_KEY).distinct()
-    good = decoded.join(bad, CACHE_KEY, "left_anti")
-    return good.join(sources, CACHE_KEY, "inner").select("workbook_id", "sheet", "record_idx", *DETAIL_COLUMNS)
+def detail_of_sources(
+    sources: DataFrame, decoded: DataFrame, bad: DataFrame, columns: Sequence[str] = ("workbook_id", "sheet", "record_idx")
+) -> DataFrame:
+    """Wide detail rows of the sources without ``bad`` caches, one per record, after ``columns``.
+
+    The sources left are written first: records meet them in one join, whose hot caches can be split.
+    """
+    good = written(sources.join(bad, CACHE_KEY, "left_anti"), "good-sources")
+    return decoded.join(good, CACHE_KEY, "inner").select(*columns, *DETAIL_COLUMNS)
 
 
 def extract_detail(
@@ -202,4 +211,5 @@ def extract_detail(
     outside its dictionary gives no rows (see ``quarantined_sources``).
     """
     sources = pick_pivots(catalog, pivot_name, sheet).select("workbook_id", "sheet", "cache_id")
-    return detail_of_sources(sources, decode_sources(sources, fields, records))
+    decoded = written(decode_sources(sources, fields, records), "decoded")
+    return detail_of_sources(sources, decoded, bad_caches(decoded))

@@ -8,17 +8,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions import clean_product_label, month_number, normalize_year, run_timestamp, year_month_key
+from tallyframe.functions import clean_product_label, normalize_year, run_timestamp, year_month_key
 from tallyframe.schema import (
     ALL_PRODUCTS,
     ALL_STATES,
     CANONICAL_SCHEMA,
     DEFAULT_RUN_TS,
     DETAIL_MONTH_COLUMNS,
+    FULL_MONTHS,
     MONTH_NUMBERS,
     PARSED_RENAMES,
     SHORT_MONTHS,
@@ -165,29 +166,55 @@ def clean_detail_rows(
     return rows.withColumn("created_at", run_timestamp(run_ts))
 
 
-def clean_totals_rows(totals: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep: Sequence[str] = ("source",)) -> DataFrame:
-    """Wide displayed totals to canonical total rows labelled all states, all products.
+@dataclass(frozen=True)
+class TotalsLayout:
+    """Where a wide table of displayed totals keeps what: a row per month, a column per year.
+
+    ``month`` is the column of month labels and ``labels`` gives their numbers. ``years`` gives the year
+    of each value column. ``steps`` are applied in order to the long rows (``label``, ``year``, ``volume``)
+    before missing volumes count as zero and before labels turn into numbers.
+    """
+
+    month: str
+    labels: Mapping[str, str]
+    years: Mapping[str, str]
+    state: str = ALL_STATES
+    product: str = ALL_PRODUCTS
+    unit: str = TOTALS_UNIT
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+
+def totals_layout(totals: DataFrame) -> TotalsLayout:
+    """The layout of the parsed stage: month names in ``month`` and a column ``y2000`` for each year."""
+    names = dict(zip([*SHORT_MONTHS, *FULL_MONTHS], MONTH_NUMBERS * 2))
+    return TotalsLayout("month", names, {column: column[1:] for column in year_columns(totals)})
+
+
+def clean_totals_rows(
+    totals: DataFrame,
+    run_ts: str = DEFAULT_RUN_TS,
+    keep: Sequence[str] = ("source",),
+    layout: TotalsLayout | None = None,
+) -> DataFrame:
+    """Wide displayed totals to canonical total rows, labelled all states, all products.
 
     A source's shown years are the year columns non-null in at least one of its rows; the
     others are not turned into rows. A month label that is not a month name gives a null
     period key and the row is kept. Missing cells count as zero.
     """
-    from pyspark.sql import Window
-
-    long = unpivot_years(totals, ids=[*keep, "month"])
+    layout = layout or totals_layout(totals)
+    wide = totals.select(*keep, F.col(f"`{layout.month}`").alias("label"), *[F.col(f"`{c}`") for c in layout.years])
     shown = F.max(F.col("volume").isNotNull()).over(Window.partitionBy(*keep, "year"))
-    return (
-        long.withColumn("_shown", shown)
-        .filter("_shown")
-        .transform(fill_missing_totals)
-        .transform(label_totals)
-        .select(
-            *keep,
-            year_month_key(F.col("year"), month_number("month")).alias("year_month"),
-            "uf",
-            "product",
-            "unit",
-            "volume",
-            run_timestamp(run_ts).alias("created_at"),
-        )
+    long = unpivot_columns(wide, [*keep, "label"], layout.years, "year", "volume").withColumn("_shown", shown).filter("_shown")
+    for step in layout.steps:
+        long = step(long)
+    number = F.try_element_at(F.create_map(*[F.lit(x) for pair in layout.labels.items() for x in pair]), F.col("label"))
+    return fill_missing_totals(long).select(
+        *keep,
+        year_month_key(F.col("year"), number).alias("year_month"),
+        F.lit(layout.state).alias("uf"),
+        F.lit(layout.product).alias("product"),
+        F.lit(layout.unit).alias("unit"),
+        "volume",
+        run_timestamp(run_ts).alias("created_at"),
     )

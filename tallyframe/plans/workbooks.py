@@ -9,7 +9,7 @@ from tallyframe.operators import pivots as pv
 from tallyframe.operators import sheets as sh
 from tallyframe.schema import DEFAULT_PIVOT, DEFAULT_SHEET, DETAIL_COLUMNS
 from tallyframe.session import run_dir
-from tallyframe.sources.archives import intact_parts, part_values, read_archives, workbook_tables
+from tallyframe.sources.archives import first_copies, intact_parts, part_values, read_archives, workbook_tables
 from tallyframe.sources.lake import materialised, write_csv_by
 from tallyframe.sources.tables import read_table, table_path
 
@@ -22,7 +22,7 @@ def workbook_files_from_xlsx(spark: SparkSession, root: str, into: str | None =
     reason. Archives are opened once; all else comes from what was read.
     """
     path = into or run_dir(spark, "workbooks")
-    found = read_archives(read_table(spark, root, "workbook_archives"))
+    found = read_archives(first_copies(read_table(spark, root, "workbook_archives")))
     stage = f"{path.rstrip('/')}/parts"
     # A folder per kind of part: each table then reads its own rows only.
     found.write.mode("overwrite").partitionBy("part").parquet(stage)
@@ -132,9 +132,11 @@ def extract_pivot_detail(
         pv.decode_sources(sources, read_table(spark, root, "cache_fields"), read_table(spark, root, "cache_records")),
         f"{path}.decoded",
     )
-    pv.quarantined_sources(sources, decoded).write.mode("overwrite").parquet(f"{path}.quarantine")
+    bad = pv.bad_caches(decoded)
+    left_out = pv.quarantined_sources(sources, bad).select("workbook_id", "sheet", "reason")
+    left_out.write.mode("overwrite").parquet(f"{path}.quarantine")
     report_missing(find_pivots(spark, root, pivot_name, None), pivot_name, f"{path}.missing")
-    rows = pv.detail_of_sources(sources, decoded)
+    rows = pv.detail_of_sources(sources, decoded, bad)
     staged = rows.withColumn("source", source_name("workbook_id", "sheet")).select("source", "record_idx", *DETAIL_COLUMNS)
     write_csv_by(staged, path, "source")
     return rows

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyframe.sources.lake import written
+
 # One row per cell, pivot, cache field or cache record; ``items`` holds a field's dictionary or a
 # record's cells, ``offsets`` a pivot's first header row, data row and data column.
 PART_SCHEMA = (
@@ -152,7 +154,7 @@ def archive_rows(workbook_id: int, path: str, content: bytes) -> Iterator[tuple]
 def read_archives(archives: DataFrame) -> DataFrame:
     """All parts of the workbooks in ``archives`` (workbook_id, path, content), by ``PART_SCHEMA``.
 
-    Copies of a workbook count once. Files that are cut off, damaged or of another format give a
+    Each row is one file, see ``first_copies``. Files that are cut off, damaged or of another format give a
     row with ``part`` 'unreadable' and the reason as ``value``, maybe after others: see ``intact_parts``.
     """
     schema = to_arrow_schema(T.StructType.fromDDL(PART_SCHEMA))
@@ -163,7 +165,18 @@ def read_archives(archives: DataFrame) -> DataFrame:
             columns = zip(*block, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return archives.select("workbook_id", "path", "content").dropDuplicates(["workbook_id"]).mapInArrow(read, PART_SCHEMA)
+    return archives.select("workbook_id", "path", "content").mapInArrow(read, PART_SCHEMA)
+
+
+def first_copies(archives: DataFrame) -> DataFrame:
+    """One row of each workbook in a stored table of archives.
+
+    Which one is settled by its place in the table's files, so that contents are not shuffled as long as
+    the list of places is small enough to be broadcast.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    first = archives.select("workbook_id", place).groupBy("workbook_id").agg(F.min("place").alias("place"))
+    return archives.select("*", place).join(written(first.select("place"), "first-copies"), "place", "left_semi").drop("place")
 
 
 def intact_parts(parts: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ partition) and splits a hot partition over several tasks instead of one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.schema import CANONICAL_SCHEMA, DEFAULT_MAX_PARTITIONS, PARTITION_KEYS
+from tallyframe.session import run_dir
 
 
 class PartitionLimitError(ValueError):
@@ -74,32 +77,35 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def partition_name(keys: Sequence[str] = PARTITION_KEYS) -> Column:
+    """One text for the key values of a partition, null included. A filter on it prunes the scan."""
+    return F.concat_ws("\x1f", *[F.coalesce(F.col(k).cast("string"), F.lit("\x1e")) for k in keys])
+
+
+def partition_names(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> list[str]:
+    """The partitions that ``df`` has rows for: no more than the table has folders."""
+    return sorted(r[0] for r in df.select(partition_name(keys)).distinct().collect())
+
+
 def write_partitioned_in_chunks(
     df: DataFrame,
     path: str,
     keys: Sequence[str] = PARTITION_KEYS,
     max_partitions: int = DEFAULT_MAX_PARTITIONS,
 ) -> int:
-    """Dynamic-overwrite write in which no single write touches more than ``max_partitions``.
+    """Replaces the partitions present in ``df`` in writes that touch at most ``max_partitions`` each.
 
-    The distinct partition tuples (bounded by the table's directory count, not its rows)
-    are listed once and cut into chunks; each chunk is one write, selected by a semi join
-    with its key list. ``df`` should be stable (a written stage table), since it is read
-    once per chunk. Returns the number of writes.
+    ``df`` should be stable (a written stage table), since it is read once per write. Returns the
+    number of writes.
     """
-    parts = [tuple(r) for r in df.select(*keys).distinct().collect()]
+    parts = partition_names(df, keys)
     if len(parts) <= max_partitions:
         write_partitioned(df, path, keys)
         return 1
-    spark = df.sparkSession
-    schema = T.StructType([df.schema[k] for k in keys])
-    writes = 0
-    for start in range(0, len(parts), max_partitions):
-        chunk = spark.createDataFrame(parts[start : start + max_partitions], schema)
-        cond = [df[k].eqNullSafe(chunk[k]) for k in keys]
-        write_partitioned(df.join(F.broadcast(chunk), cond, "left_semi"), path, keys)
-        writes += 1
-    return writes
+    chunks = list(batched(parts, max_partitions))
+    for chunk in chunks:
+        write_partitioned(df.where(partition_name(keys).isin(*chunk)), path, keys)
+    return len(chunks)
 
 
 def read_partitioned(
@@ -167,9 +173,10 @@ def read_csv_stage(
 
     Every column is read as text first. Files that name the schema's columns in another order
     are read by their own order; a file whose header does not name exactly these columns is
-    refused with an error naming the file (Spark's header check). The
-    listed ``null_values`` become null, then numbers are cast with ANSI casts, so text that
-    is not a number fails instead of turning into null.
+    refused with an error naming the file (Spark's header check). Fields with nothing in them
+    and the listed ``null_values`` become null; a quoted empty field is an empty text, which is no
+    null if ``null_values`` leaves it out. Then numbers are cast with ANSI casts, so text that is not
+    a number fails instead of turning into null.
     """
     data_fields = [f for f in schema.fields if f.name != partition_column]
     names = [f.name for f in data_fields]
@@ -188,6 +195,9 @@ def read_csv_stage(
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
+            # Spark's reader turns this text, which it sees for a missing field, into null.
+            .option("nullValue", "\x1e")
+            .option("emptyValue", "")
             .option("encoding", "UTF-8")
             .option("basePath", path)
             .csv(paths)
@@ -208,7 +218,7 @@ def read_csv_stage(
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        if f.name != partition_column:
+        if f.name != partition_column and null_values:
             c = F.when(~c.isin(*null_values), c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
@@ -228,17 +238,25 @@ def materialised(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own below the session's shared folder, read back.
+
+    Joined directly, a side aggregated on the join key shares one shuffle with the join, and adaptive
+    execution can't split a hot key of the other side. Written first, it can.
+    """
+    return materialised(df, run_dir(df.sparkSession, name))
+
+
 def file_system_path(spark: SparkSession, uri: str) -> str:
     """A file's URI, as ``_metadata.file_path`` gives it, as a path that can be read."""
     jvm = spark.sparkContext._jvm
     return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
 
 
-def partition_folders(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The partition key values that have rows, each with the URI of its folder."""
-    rows = spark.read.schema(schema).parquet(path)
+def partition_folders(rows: DataFrame) -> list[str]:
+    """The folders that rows of a partitioned table lie in, as paths."""
     folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
-    return rows.select(*keys, folder.alias("folder")).distinct()
+    return [file_system_path(rows.sparkSession, r[0]) for r in rows.select(folder).distinct().collect()]
 
 
 def upsert_partitions(
@@ -258,31 +276,27 @@ def upsert_partitions(
     replaces, and rerunning the same upsert gives the same table.
 
     A dynamic overwrite leaves partitions alone that get no rows. Those that lose all their
-    rows are therefore overwritten one by one with an empty file.
+    rows are therefore overwritten with an empty file each, several at a time.
     """
-    emptied: list[str] = []
     staged = f"{path.rstrip('/')}.__staged"
     touched_keys = updates.select(*keys)
     if deleted is not None:
         touched_keys = touched_keys.unionByName(deleted.select(*keys))
     touched_keys = touched_keys.distinct()
-    touched_parts = touched_keys.select(*partition_keys).distinct()
+    emptied: list[str] = []
     if table_exists(spark, path):
-        current = read_partitioned(spark, path, schema)
-        affected = current.join(
-            touched_parts, [current[k].eqNullSafe(touched_parts[k]) for k in partition_keys], "left_semi"
-        )
-        kept = affected.join(touched_keys, [affected[k].eqNullSafe(touched_keys[k]) for k in keys], "left_anti")
-        new_content = materialised(kept.unionByName(updates.select(*schema.names)), staged)
-        folders = partition_folders(spark, path, partition_keys, schema)
-        filled = new_content.select(*partition_keys).distinct()
-        lost = folders.join(touched_parts, [folders[k].eqNullSafe(touched_parts[k]) for k in partition_keys], "left_semi")
-        lost = lost.join(filled, [lost[k].eqNullSafe(filled[k]) for k in partition_keys], "left_anti")
-        # One name per folder of the table, whatever its rows.
-        emptied = [r.folder for r in lost.select("folder").collect()]
+        name = partition_name(partition_keys)
+        # Named in the filter, other partitions are not even listed for the scan.
+        touched = partition_names(touched_keys, partition_keys)
+        current = spark.read.schema(schema).parquet(path).where(name.isin(*touched))
+        kept = current.join(touched_keys, [current[k].eqNullSafe(touched_keys[k]) for k in keys], "left_anti")
+        new_content = materialised(kept.select(*schema.names).unionByName(updates.select(*schema.names)), staged)
+        filled = set(partition_names(new_content, partition_keys))
+        lost = [part for part in touched if part not in filled]
+        emptied = partition_folders(current.where(name.isin(*lost))) if lost else []
     else:
         new_content = materialised(updates.select(*schema.names), staged)
     write_partitioned(new_content, path, partition_keys, "dynamic")
     no_rows = new_content.drop(*partition_keys).limit(0)
-    for folder in emptied:
-        no_rows.write.mode("overwrite").parquet(file_system_path(spark, folder))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda folder: no_rows.write.mode("overwrite").parquet(folder), emptied))

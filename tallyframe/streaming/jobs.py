@@ -196,8 +196,10 @@ def ingest_batch(spark: SparkSession, root: str, stage: str, pivot_name: str):
         sources = pv.pick_pivots(of_new("pivot_catalog"), pivot_name).select("workbook_id", "sheet", "cache_id")
         rows = pv.decode_sources(sources, of_new("cache_fields"), of_new("cache_records"))
         decoded = materialised(rows, f"{stage}/decoded/batch={batch_id}")
-        materialised(pv.detail_of_sources(sources, decoded), f"{stage}/detail/batch={batch_id}")
-        materialised(pv.quarantined_sources(sources, decoded), f"{stage}/quarantine/batch={batch_id}")
+        bad = pv.bad_caches(decoded)
+        materialised(pv.detail_of_sources(sources, decoded, bad), f"{stage}/detail/batch={batch_id}")
+        left_out = pv.quarantined_sources(sources, bad).select("workbook_id", "sheet", "reason")
+        materialised(left_out, f"{stage}/quarantine/batch={batch_id}")
 
     return sink
 

@@ -9,7 +9,7 @@ from tallyframe.operators import approx, profile
 from tallyframe.operators.audit import agent_month_totals
 from tallyframe.operators.deliveries import delivery_restatements
 from tallyframe.operators.reconcile import ReconciliationError
-from tallyframe.operators.reshape import WideLayout, clean_detail_rows
+from tallyframe.operators.reshape import TotalsLayout, WideLayout, clean_detail_rows
 from tallyframe.operators.revisions import volume_history
 from tallyframe.operators.sales import forecast_volume
 from tallyframe.plans import lake as lake_jobs
@@ -76,6 +76,12 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert sorted(lake.read_csv_stage(spark, path, PARSED_DETAIL_SCHEMA).collect()) == sorted(df.collect())
 
 
+def test_empty_and_missing_texts_stay_apart_in_csv(spark, tmp_path):
+    rows = [("a", "", 2015.0, None, ' "x", ', "m3", *[None] * 12, 66.0), ("a", None, None, "", "NULL", " ", *[1.0] * 12, None)]
+    put(spark, str(tmp_path), "parsed_detail", rows, PARSED_DETAIL_SCHEMA)
+    assert sorted(map(repr, lake_jobs.csv_sink(spark, str(tmp_path)).collect())) == sorted(map(repr, spark.createDataFrame(rows, PARSED_DETAIL_SCHEMA).collect()))
+
+
 def test_a_record_without_a_year_counts_once(spark):
     names = ["AGENTE", "COMBUSTÍVEL", "ANO", "Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez"]
     fields = spark.createDataFrame([(1, 1, i, n, None) for i, n in enumerate(names)], FIELD)
@@ -137,6 +143,29 @@ def test_strict_checks_name_failing_sources(spark, tmp_path):
         validate.check_totals_equal(spark, root, strict=True)
 
 
+def test_a_strict_check_names_all_kinds_of_failure(spark):
+    month = lambda source, *values: [(source, f"2020-{m:02d}", v) for m, v in enumerate(values, 1)]
+    rows = "source string, year_month string, volume double"
+    detail = spark.createDataFrame(month("a", 1.0) + month("b", 1.0, 2.0) + month("c", 1.0) + month("d", 1.00000001), rows)
+    totals = spark.createDataFrame(month("a", 1.5) + month("b", 1.0) + month("c", 1.5) + month("d", 1.0), rows)
+    with pytest.raises(ReconciliationError, match="mismatched: b; unequal: a, c .3 in all") as error:
+        validate.validate_clean_stage(detail, totals, strict=True)
+    listed = spark.read.parquet(error.value.listing).collect()
+    assert {r.source: r.verdict for r in listed} == error.value.sources == {"b": "mismatched", "a": "unequal", "c": "unequal"}
+
+
+def test_totals_of_another_layout(spark):
+    detail = spark.createDataFrame([("A", "x", 2020, 1.0, 2.0), ("B", "x", 2020, 1.0, None)], "source string, ITEM string, Y int, P1 double, P2 double")
+    totals = spark.createDataFrame([("A", "Jan.", 1.0), ("A", "Feb.", 2.0), ("A", "all", 3.0), ("B", "Jan.", 9.0), ("B", "Feb.", None)], "source string, `when` string, `in 2020` double")
+    layout = WideLayout("ITEM", "Y", "source", {"P1": "01", "P2": "02"}, fixed_unit="t")
+    shown = TotalsLayout("when", {"Jan.": "01", "Feb.": "02"}, {"in 2020": "2020"}, steps=(lambda rows: rows.where("label <> 'all'"),))
+    got = {(r.source, r.year_month): (r.volume_calculated, r.volume_original, r.equal, r.verdict) for r in validate.validate_layouts(detail, totals, layout, shown).collect()}
+    assert got == {
+        ("A", "2020-01"): (1.0, 1.0, True, "passed"), ("A", "2020-02"): (2.0, 2.0, True, "passed"),
+        ("B", "2020-01"): (1.0, 9.0, False, "unequal"), ("B", "2020-02"): (0.0, 0.0, True, "unequal"),
+    }
+
+
 def test_only_passing_sources_are_published(spark, tmp_path):
     root = parsed_root(spark, tmp_path)
     put(spark, root, "published_sales", [("2015-01", "SP", "GÁS", "m3", 7.0, LOADED), ("2014-01", "SP", "GÁS", "m3", 8.0, LOADED)], CANONICAL_SCHEMA)
@@ -172,19 +201,21 @@ def test_rank_correlation(spark):
 def test_numeric_profile(spark):
     values = [0.0, 1.0, 1.0, 4.0, -2.0, None]
     df = spark.createDataFrame([(v,) for v in values], "volume double")
-    row = profile.numeric(df).collect()[0]
+    counts = profile.value_counts(df)
+    row = profile.numeric(counts).collect()[0]
     assert (row.n, row.min, row.max, row.sum, row.q50, row.q25, row.mad, row.zeros, row.negatives) == (5, -2.0, 4.0, 4.0, 1.0, 0.0, 1.0, 1, 1)
-    bins = profile.histogram(df, bins=3).collect()
+    bins = profile.histogram(counts, bins=3).collect()
     assert [(r.bin, r.lower, r["count"]) for r in sorted(bins)] == [(0, -2.0, 1), (1, 0.0, 3), (2, 2.0, 1)]
-    none = profile.numeric(df.where("false")).collect()[0]
-    assert none.n == 0 and none.mad is None and profile.histogram(df.where("false")).count() == 0
+    none = profile.value_counts(df.where("false"))
+    (row,) = profile.numeric(none).collect()
+    assert row.n == 0 and row.mad is None and profile.histogram(none).count() == 0
 
 
 def test_profile_counts(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "t string, n int")
-    over = profile.overview(df).collect()[0]
+    over = profile.overview(profile.row_counts(df)).collect()[0]
     assert (over.rows, over.missing_cells, over.duplicate_rows) == (3, 1, 1)
-    assert [(r["rank"], r["value"], r["count"]) for r in profile.frequencies(df, ["t"]).orderBy("rank").collect()] == [(1, "a", 2), (2, "b", 1)]
+    assert [(r["rank"], r["value"], r["count"]) for r in profile.frequencies(profile.value_counts(df), ["t"]).orderBy("rank").collect()] == [(1, "a", 2), (2, "b", 1)]
     assert [tuple(r) for r in approx.frequent_keys(df, ["t"], 0.5).collect()] == [("a", 2)]
 
 
@@ -193,7 +224,8 @@ def test_profiling_plans_no_cartesian_product(spark):
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        for made in (profile.numeric(df), profile.histogram(df), profile.frequencies(df, ["t"]), profile.overview(df), approx.frequent_keys(df, ["t"])):
+        values = profile.value_counts(df)
+        for made in (profile.numeric(values), profile.histogram(values), profile.frequencies(values, ["t"]), profile.columns(values, profile.kinds(df)), approx.frequent_keys(df, ["t"])):
             plan = made._jdf.queryExecution().executedPlan().toString()
             assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     finally:

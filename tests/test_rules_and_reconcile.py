@@ -107,10 +107,7 @@ def test_reconcile_verdicts_and_gate(spark):
     assert report.filter("source = 'c' AND year_month IS NULL").count() == 2
     with pytest.raises(rc.ReconciliationError) as err:
         rc.require_reconciled(report)
-    assert err.value.kind == "mismatched" and err.value.sources == ["c"]
-    with pytest.raises(rc.ReconciliationError) as err:
-        rc.require_reconciled(report.filter("source <> 'c'"))
-    assert err.value.kind == "unequal" and err.value.sources == ["b"]
+    assert err.value.sources == {"c": "mismatched", "b": "unequal"} and err.value.count == 2
     rc.require_reconciled(report.filter("source = 'a'"))
 
 
