@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Partitioned writes are REBALANCE-hinted; without a small floor, adaptive coalescing packs a
     # small batch touching many partitions into one task that writes every file serially.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    # Spark lists a table of many folders with a task for each, up to this many; listing a folder takes far less than a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
