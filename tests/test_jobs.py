@@ -310,3 +310,10 @@ def test_each_workbook_is_ingested_once(spark, tmp_path):
     assert deliver("workbook_files-2.parquet", 1, 4) == [(1, 0, "GÁS"), (4, 0, "ÓLEO"), (4, 1, "ÓLEO")]
     left_out = spark.read.parquet(f"{work}/parsed/quarantine").select("workbook_id", "reason").collect()
     assert [tuple(r) for r in left_out] == [(2, "bad_index")]
+
+
+def test_streams_read_tables_of_many_files(spark, tmp_path):
+    root = workbook_root(spark, tmp_path)
+    files = spark.createDataFrame([(n, LOADED) for n in (1, 2, 3)], "workbook_id bigint, arrived_at timestamp")
+    files.repartition(3).write.mode("overwrite").parquet(f"{root}/workbook_files.parquet")
+    assert [(r.workbook_id, r.combustivel) for r in streams.ingest_new_workbooks(spark, root).collect()] == [(1, "GÁS")]
