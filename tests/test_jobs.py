@@ -1,6 +1,7 @@
 """Results of whole jobs and profile sections over small tables that the tests build."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -317,3 +318,20 @@ def test_streams_read_tables_of_many_files(spark, tmp_path):
     files = spark.createDataFrame([(n, LOADED) for n in (1, 2, 3)], "workbook_id bigint, arrived_at timestamp")
     files.repartition(3).write.mode("overwrite").parquet(f"{root}/workbook_files.parquet")
     assert [(r.workbook_id, r.combustivel) for r in streams.ingest_new_workbooks(spark, root).collect()] == [(1, "GÁS")]
+
+
+def test_latest_revisions_of_a_feed_in_many_files(spark, tmp_path):
+    feed = spark.createDataFrame([revision(n, "GÁS", "SP", f"2020-{n % 9 + 1:02d}", float(n), "upsert") for n in range(27)], FEED)
+    feed.repartition(3).write.parquet(f"{tmp_path}/volume_revisions.parquet")
+    # A session with Spark's own settings would write all these small partitions in one task.
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    tuned = spark.conf.get(size)
+    spark.conf.set(size, "1MB")
+    try:
+        got = streams.latest_revision_per_key(spark, str(tmp_path))
+        assert spark.conf.get(size) == "1MB"
+    finally:
+        spark.conf.set(size, tuned)
+    assert sorted((r.year_month, r.revision_id) for r in got.collect()) == [(f"2020-{n % 9 + 1:02d}", n) for n in range(18, 27)]
+    tasks = {os.path.basename(f).split("-")[1] for f in got.inputFiles()}
+    assert len(tasks) > 1
