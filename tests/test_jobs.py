@@ -335,3 +335,9 @@ def test_latest_revisions_of_a_feed_in_many_files(spark, tmp_path):
     assert sorted((r.year_month, r.revision_id) for r in got.collect()) == [(f"2020-{n % 9 + 1:02d}", n) for n in range(18, 27)]
     tasks = {os.path.basename(f).split("-")[1] for f in got.inputFiles()}
     assert len(tasks) > 1
+
+
+def test_hourly_counts_of_a_feed_in_many_files(spark, tmp_path):
+    feed = spark.createDataFrame([revision(n, "GÁS", "SP", "2020-01", 1.5, "upsert") for n in (1, 1, 2, 3)], FEED)
+    feed.repartition(3).write.parquet(f"{tmp_path}/volume_revisions.parquet")
+    assert sorted(tuple(r)[1:] for r in streams.revision_counts_hourly(spark, str(tmp_path)).collect()) == [(1, 1, 0, 1.5)] * 3
