@@ -14,7 +14,7 @@ from tallyframe.operators.reshape import TotalsLayout, WideLayout, clean_detail_
 from tallyframe.operators.revisions import volume_history
 from tallyframe.operators.sales import forecast_volume
 from tallyframe.plans import lake as lake_jobs
-from tallyframe.plans import deliveries, pipeline, revisions, validate, workbooks
+from tallyframe.plans import clean, deliveries, pipeline, revisions, validate, workbooks
 from tallyframe.schema import CANONICAL_SCHEMA, PARSED_DETAIL_SCHEMA
 from tallyframe.sources import lake
 from tallyframe.streaming import jobs as streams
@@ -341,3 +341,19 @@ def test_hourly_counts_of_a_feed_in_many_files(spark, tmp_path):
     feed = spark.createDataFrame([revision(n, "GÁS", "SP", "2020-01", 1.5, "upsert") for n in (1, 1, 2, 3)], FEED)
     feed.repartition(3).write.parquet(f"{tmp_path}/volume_revisions.parquet")
     assert sorted(tuple(r)[1:] for r in streams.revision_counts_hourly(spark, str(tmp_path)).collect()) == [(1, 1, 0, 1.5)] * 3
+
+
+def test_the_clean_stage_has_folders_by_product_and_month_only(spark, tmp_path):
+    stage, one, both = str(tmp_path / "stage"), tmp_path / "one", tmp_path / "both"
+    put(spark, str(both), "parsed_detail", [detail("a", 2015, 1.0), detail("b", 2015, 2.0), detail("a", 2016, 3.0)], PARSED_DETAIL_SCHEMA)
+    put(spark, str(one), "parsed_detail", [detail("a", 2015, 5.0), detail("c", 2017, 6.0)], PARSED_DETAIL_SCHEMA)
+
+    def cleaned(root):
+        rows = clean.clean_detail(spark, str(root), stage_path=stage).where("volume IS NOT NULL").collect()
+        return sorted((r.source, r.year_month, r.volume) for r in rows)
+
+    assert cleaned(both) == [("a", "2015-01", 1.0), ("a", "2016-01", 3.0), ("b", "2015-01", 2.0)]
+    assert len(list((tmp_path / "stage").glob("product=*/year_month=*"))) == 24
+    # A source's new rows replace its own in the same month, and nothing else.
+    for _ in range(2):
+        assert cleaned(one) == [("a", "2015-01", 5.0), ("a", "2016-01", 3.0), ("b", "2015-01", 2.0), ("c", "2017-01", 6.0)]
