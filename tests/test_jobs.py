@@ -357,3 +357,9 @@ def test_the_clean_stage_has_folders_by_product_and_month_only(spark, tmp_path):
     # A source's new rows replace its own in the same month, and nothing else.
     for _ in range(2):
         assert cleaned(one) == [("a", "2015-01", 5.0), ("a", "2016-01", 3.0), ("b", "2015-01", 2.0), ("c", "2017-01", 6.0)]
+
+
+def test_clean_totals_of_all_sources_share_folders(spark, tmp_path):
+    rows = clean.clean_totals(spark, parsed_root(spark, tmp_path), stage_path=str(tmp_path / "totals"))
+    assert sorted((r.source, r.volume) for r in rows.where("year_month = '2015-01'").collect()) == [("a", 1.0), ("b", 2.5)]
+    assert len(list((tmp_path / "totals").glob("product=TODOS/year_month=*"))) == 12
