@@ -15,7 +15,7 @@ from tallyframe.operators.revisions import volume_history
 from tallyframe.operators.sales import forecast_volume
 from tallyframe.plans import lake as lake_jobs
 from tallyframe.plans import clean, deliveries, pipeline, revisions, validate, workbooks
-from tallyframe.schema import CANONICAL_SCHEMA, PARSED_DETAIL_SCHEMA
+from tallyframe.schema import CANONICAL_SCHEMA, PARSED_DETAIL_SCHEMA, PARTITION_KEYS
 from tallyframe.sources import lake
 from tallyframe.streaming import jobs as streams
 
@@ -363,3 +363,11 @@ def test_clean_totals_of_all_sources_share_folders(spark, tmp_path):
     rows = clean.clean_totals(spark, parsed_root(spark, tmp_path), stage_path=str(tmp_path / "totals"))
     assert sorted((r.source, r.volume) for r in rows.where("year_month = '2015-01'").collect()) == [("a", 1.0), ("b", 2.5)]
     assert len(list((tmp_path / "totals").glob("product=TODOS/year_month=*"))) == 12
+
+
+def test_consolidation_writes_no_folder_per_source(spark, tmp_path, monkeypatch):
+    folders = []
+    for module in (clean, lake_jobs):
+        monkeypatch.setattr(module, "write_partitioned", lambda df, path, keys=PARTITION_KEYS, *a: (folders.append(lake.partition_count(df, keys)), lake.write_partitioned(df, path, keys, *a)))
+    assert lake_jobs.consolidate(spark, parsed_root(spark, tmp_path)).count() == 24
+    assert folders == [12, 12]
