@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import exact_sum, round_half_even
 from tallyframe.operators.pivots import CACHE_KEY, cache_layouts, record_has_bad_index
+from tallyframe.schema import MONTH_NUMBERS
 from tallyframe.sources.lake import written
 
 
@@ -54,23 +55,44 @@ def delivery_restatements(files: DataFrame, detail: DataFrame, precision: int =
     """Figures of a delivery that differ from those of the latest earlier one with the same key.
 
     ``detail``: canonical long rows with their ``workbook_id``. A figure is the exact sum of a
-    delivery's volumes for a product, state and month, so windows hold one row per delivery.
+    delivery's volumes for a product, state and month. The months of a year are summed and compared
+    side by side in one row, so their common keys are shuffled once, not twelve times. Windows hold
+    one row per delivery.
     """
     key = ["product", "uf", "year_month"]
     arrived = files.groupBy("workbook_id").agg(F.min("arrived_at").alias("arrived_at"))
-    figures = detail.dropna(subset=key).groupBy("workbook_id", *key).agg(exact_sum("volume").alias("volume")).join(arrived, "workbook_id")
-    order = Window.partitionBy(*key).orderBy("arrived_at", "workbook_id")
-    before = {c: F.lag(c).over(order) for c in ("workbook_id", "volume")}
-    paired = figures.withColumns({f"previous_{c}": column for c, column in before.items()})
-    same = round_half_even("volume", precision).eqNullSafe(round_half_even("previous_volume", precision))
-    return paired.where(F.col("previous_workbook_id").isNotNull() & ~same).select(
-        *key,
-        "workbook_id",
+    # Place 0 is for periods that don't end in a month; they stay whole.
+    endings = ["", *MONTH_NUMBERS]
+    place = F.array_position(F.array(*map(F.lit, MONTH_NUMBERS)), F.right("year_month", F.lit(2))).cast("int")
+    placed = detail.dropna(subset=key).select("workbook_id", "product", "uf", "year_month", "volume", place.alias("_place"))
+    year = F.left("year_month", F.length("year_month") - F.when(F.col("_place") > 0, 2).otherwise(0))
+    years = (
+        placed.groupBy("workbook_id", "product", "uf", year.alias("_year"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, _place)")).alias("_filled"),
+            *[exact_sum(F.when(F.col("_place") == i, F.col("volume"))).alias(f"_{i}") for i in range(len(endings))],
+        )
+        .join(arrived, "workbook_id")
+    )
+    earlier = Window.partitionBy("product", "uf", "_year").orderBy("arrived_at", "workbook_id").rowsBetween(Window.unboundedPreceding, -1)
+    figures = []
+    for i, ending in enumerate(endings):
+        figure = F.when(F.col("_filled").bitwiseAND(1 << i) != 0, F.struct("workbook_id", F.col(f"_{i}").alias("volume")))
+        figures.append(F.struct(F.lit(ending).alias("_ending"), figure.alias("_now"), F.last(figure, ignorenulls=True).over(earlier).alias("_before")))
+    side_by_side = years.select("product", "uf", "_year", "arrived_at", F.array(*figures).alias("_figures"))
+    paired = side_by_side.select("product", "uf", "_year", "arrived_at", F.inline("_figures")).where("_now IS NOT NULL AND _before IS NOT NULL")
+    volume, previous = F.col("_now.volume"), F.col("_before.volume")
+    same = round_half_even(volume, precision).eqNullSafe(round_half_even(previous, precision))
+    return paired.where(~same).select(
+        "product",
+        "uf",
+        F.concat("_year", "_ending").alias("year_month"),
+        "_now.workbook_id",
         "arrived_at",
-        "volume",
-        "previous_workbook_id",
-        "previous_volume",
-        (F.col("volume") - F.col("previous_volume")).alias("delta"),
+        volume.alias("volume"),
+        F.col("_before.workbook_id").alias("previous_workbook_id"),
+        previous.alias("previous_volume"),
+        (volume - previous).alias("delta"),
     )
 
 

@@ -371,3 +371,14 @@ def test_consolidation_writes_no_folder_per_source(spark, tmp_path, monkeypatch)
         monkeypatch.setattr(module, "write_partitioned", lambda df, path, keys=PARTITION_KEYS, *a: (folders.append(lake.partition_count(df, keys)), lake.write_partitioned(df, path, keys, *a)))
     assert lake_jobs.consolidate(spark, parsed_root(spark, tmp_path)).count() == 24
     assert folders == [12, 12]
+
+
+def test_months_of_a_restated_year_travel_together(spark):
+    files = spark.createDataFrame([(b, dt.datetime(2024, 1, b)) for b in (1, 2, 3)], "workbook_id bigint, arrived_at timestamp")
+    rows = [(1, "2020-01", 1.0), (1, "2020-12", 2.0), (1, "2020", 3.0), (2, "2020-12", 2.0), (3, "2020-01", 5.0), (3, "2020-12", None), (3, "2020", 4.0)]
+    detail = spark.createDataFrame([(b, "GÁS", "SP", m, v) for b, m, v in rows], "workbook_id bigint, product string, uf string, year_month string, volume double")
+    restated = delivery_restatements(files, detail)
+    got = sorted((r.year_month, r.workbook_id, r.volume, r.previous_workbook_id, r.delta) for r in restated.collect())
+    assert got == [("2020", 3, 4.0, 1, 1.0), ("2020-01", 3, 5.0, 1, 4.0), ("2020-12", 3, None, 2, None)]
+    shuffles = [line for line in restated._jdf.queryExecution().toString().split("\n") if "hashpartitioning" in line]
+    assert shuffles and not any("year_month" in line for line in shuffles)
