@@ -15,6 +15,7 @@ from tallyframe.operators.revisions import volume_history
 from tallyframe.operators.sales import forecast_volume
 from tallyframe.plans import lake as lake_jobs
 from tallyframe.plans import clean, deliveries, pipeline, revisions, validate, workbooks
+from tallyframe.plans.profile import profile_sections
 from tallyframe.schema import CANONICAL_SCHEMA, PARSED_DETAIL_SCHEMA, PARTITION_KEYS
 from tallyframe.sources import lake
 from tallyframe.streaming import jobs as streams
@@ -382,3 +383,10 @@ def test_months_of_a_restated_year_travel_together(spark):
     assert got == [("2020", 3, 4.0, 1, 1.0), ("2020-01", 3, 5.0, 1, 4.0), ("2020-12", 3, None, 2, None)]
     shuffles = [line for line in restated._jdf.queryExecution().toString().split("\n") if "hashpartitioning" in line]
     assert shuffles and not any("year_month" in line for line in shuffles)
+
+
+def test_profile_alerts_use_the_finished_sections(spark):
+    sections = profile_sections(spark.createDataFrame(SALES, CANONICAL_SCHEMA))
+    assert sections["numeric"].select("n", "min", "q50", "max", "mad").first() == (3, 1.0, 2.0, 3.0, 1.0)
+    read = sections["alerts"].inputFiles()
+    assert read and not any("profiled-" in file for file in read)
