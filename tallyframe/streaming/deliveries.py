@@ -24,7 +24,7 @@ from tallyframe.schema import (
     PARTITION_KEYS,
     PUBLISHED_PIVOTS,
 )
-from tallyframe.session import run_dir
+from tallyframe.session import many_folders, run_dir
 from tallyframe.sources.archives import intact_parts, read_archives, workbook_tables
 from tallyframe.sources.lake import materialised, partition_name, read_partitioned, table_exists, write_partitioned_in_chunks
 from tallyframe.streaming.jobs import read_stream, run_to_end
@@ -40,15 +40,20 @@ def ingest_workbook_folder(
     pivot_names: Sequence[str] = PUBLISHED_PIVOTS,
     run_ts: str = DEFAULT_RUN_TS,
     precision: int = DEFAULT_PRECISION,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = 1 << 30,
 ) -> DataFrame:
     """Clean monthly rows of every source in the ``.xlsx`` files of a folder that adds up to its totals.
 
     Rows name their file, sheet and pivot. A later run with the same ``work`` folder reads only files
     added since, and returns the rows of all. For each batch, ``work`` holds ``unreadable`` (path,
     reason), and under ``runs`` the sources' ``quarantine`` and ``reconciliation``.
+
+    Workbooks are small and each batch takes a few dozen jobs, however little it holds. Batches are
+    therefore measured by their bytes, or by ``files_per_batch`` if that is given.
     """
     work = work or run_dir(spark, "workbook-folder")
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         def place(name: str) -> str:
@@ -65,17 +70,19 @@ def ingest_workbook_folder(
         sources = reconcile_deliveries(tables, files.select("workbook_id"), place("runs"), pivot_names, run_ts, precision)
         materialised(sources.passing().join(files, "workbook_id").select(*FOLDER_ROWS.names), place("rows"))
 
-    run_to_end(
-        spark.readStream.format("binaryFile")
-        .schema(FILES)
-        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .writeStream.foreachBatch(take_in)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    # A stream lists each new file once more, by default in a task of its own.
+    with many_folders(spark):
+        run_to_end(
+            spark.readStream.format("binaryFile")
+            .schema(FILES)
+            .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+            .option(*limit)
+            .load(folder)
+            .writeStream.foreachBatch(take_in)
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     if not table_exists(spark, f"{work}/rows"):
         return spark.createDataFrame([], FOLDER_ROWS)
     return spark.read.schema(FOLDER_ROWS).parquet(f"{work}/rows").select(*FOLDER_ROWS.names)

@@ -100,6 +100,17 @@ def test_files_of_a_folder_are_taken_in_once(spark, tmp_path):
     assert [os.path.basename(r.path) for r in spark.read.parquet(f"{work}/unreadable").collect()] == ["cut.XLSX"]
 
 
+def test_many_small_files_of_a_folder_are_one_batch(spark, tmp_path):
+    folder, work = tmp_path / "books", tmp_path / "work"
+    folder.mkdir()
+    for number in range(1001):
+        # Made up for the test: no archive, so that reading it is quick.
+        (folder / f"{number}.xlsx").write_bytes(b"no workbook")
+    assert deliveries.ingest_workbook_folder(spark, str(folder), str(work)).count() == 0
+    assert [batch.name for batch in (work / "unreadable").glob("batch=*")] == ["batch=0"]
+    assert spark.read.parquet(str(work / "unreadable")).count() == 1001
+
+
 def test_an_upsert_reads_touched_partitions_only(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "lake")
     months = [(f"20{y}-01", "SP", product, "m3", 1.0, LOADED) for y in range(10, 20) for product in ("GÁS", None)]
