@@ -344,6 +344,20 @@ def test_hourly_counts_of_a_feed_in_many_files(spark, tmp_path):
     assert sorted(tuple(r)[1:] for r in streams.revision_counts_hourly(spark, str(tmp_path)).collect()) == [(1, 1, 0, 1.5)] * 3
 
 
+def test_hourly_counts_keep_few_databases_open(spark, tmp_path):
+    spark.createDataFrame([revision(1, "GÁS", "SP", "2020-01", 1.5, "upsert")], FEED).write.parquet(f"{tmp_path}/volume_revisions.parquet")
+    most = max(32, spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", most + 1)
+    try:
+        assert streams.revision_counts_hourly(spark, str(tmp_path), str(tmp_path / "work")).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for step in (0, 1):
+        assert len(list((tmp_path / "work/checkpoint/state" / str(step)).glob("[0-9]*"))) == most
+
+
 def test_the_clean_stage_has_folders_by_product_and_month_only(spark, tmp_path):
     stage, one, both = str(tmp_path / "stage"), tmp_path / "one", tmp_path / "both"
     put(spark, str(both), "parsed_detail", [detail("a", 2015, 1.0), detail("b", 2015, 2.0), detail("a", 2016, 3.0)], PARSED_DETAIL_SCHEMA)
