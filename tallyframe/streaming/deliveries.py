publish_deliveries: find a partition's last delivery without sorting

Symptom: the step that picks the last delivery of each partition sorts every row of the batch in memory, and spills once a task's share no longer fits.
Evidence: over ten times the sf0.1 tables, 11.7 million rows went through a sort of 1,460 MB in 8 tasks, up to 201 MB in each. The largest value of a struct (arrival, workbook) can't be found by hashing.
Fix: number the deliveries in their order and take the largest number of each partition, which is found by hashing; then look up the delivery by its number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2044 -> 1763 s, shuffle 0.84 -> 0.84 GB, spill 0.14 -> 0.00 GB, read 4.01 -> 4.02 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 872 -> 168 MB; at 6 GB of input CPU 8972 -> 7848 s, shuffle 13.28 -> 6.98 GB, spill 0.80 -> 0.00 GB, read 31.95 -> 31.93 GB, longest task 99 -> 88 s, peak JVM execution memory of a task 1174 -> 436 MB; with hot keys, at 1 GB of input CPU 2051 -> 2020 s, shuffle 0.84 -> 0.84 GB, spill 0.14 -> 0.00 GB, read 4.01 -> 4.02 GB, longest task 49 -> 60 s, peak JVM execution memory of a task 872 -> 168 MB.

@@ -88,6 +88,21 @@ def ingest_workbook_folder(
     return spark.read.schema(FOLDER_ROWS).parquet(f"{work}/rows").select(*FOLDER_ROWS.names)
 
 
+def delivery_turns(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with ``turn``, a number that grows in order of ``arrived_at``, then ``workbook_id``."""
+    return deliveries.orderBy("arrived_at", "workbook_id").withColumn("turn", F.monotonically_increasing_id())
+
+
+def latest_deliveries(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """The last ``delivery`` that has rows for each ``partition``.
+
+    Spark finds the largest number of a group by hashing, but sorts all rows to find the largest
+    struct. So ``rows`` are compared by ``turn``, and ``turns`` gives the delivery of each.
+    """
+    last = rows.groupBy("partition").agg(F.max("turn").alias("turn"))
+    return last.join(turns, "turn").select("partition", "delivery")
+
+
 def publish_deliveries(
     spark: SparkSession,
     root: str,
@@ -114,10 +129,11 @@ def publish_deliveries(
             return f"{work}/{name}/batch={batch_id}"
 
         new = materialised(batch.select("workbook_id", "arrived_at"), place("deliveries"))
+        turns = materialised(delivery_turns(new), place("turns"))
         sources = reconcile_deliveries(reader_tables(spark, root), new.select("workbook_id"), place("runs"), pivot_names, precision=precision)
-        rows = sources.passing().join(new, "workbook_id").withColumn("created_at", utc_wall_clock(F.col("arrived_at")))
-        rows = materialised(rows.select(partition_name().alias("partition"), delivery.alias("delivery"), *CANONICAL_COLUMNS), place("rows"))
-        latest = rows.groupBy("partition").agg(F.max("delivery").alias("delivery"))
+        rows = sources.passing().join(turns, "workbook_id").withColumn("created_at", utc_wall_clock(F.col("arrived_at")))
+        rows = materialised(rows.select(partition_name().alias("partition"), delivery.alias("delivery"), "turn", *CANONICAL_COLUMNS), place("rows"))
+        latest = latest_deliveries(rows, turns.select("turn", delivery.alias("delivery")))
         if batch_id and table_exists(spark, owners):
             earlier = spark.read.schema(T.StructType([*latest.schema.fields, T.StructField("batch", T.LongType())])).parquet(owners).where(F.col("batch") < batch_id)
             earlier = earlier.groupBy("partition").agg(F.max("delivery").alias("owner"))

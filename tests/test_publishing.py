@@ -80,6 +80,19 @@ def test_the_last_delivery_of_a_partition_wins(spark, root, tmp_path):
     assert stamps == {dt.datetime(2024, 5, 4)}
 
 
+def test_the_last_delivery_is_found_without_sorting_rows(spark):
+    day = dt.datetime(2024, 5, 1)
+    arrived = [(7, day), (3, day), (9, None), (1, day + dt.timedelta(1)), (8, None)]
+    turns = deliveries.materialised(deliveries.delivery_turns(spark.createDataFrame(arrived, "workbook_id bigint, arrived_at timestamp").repartition(3)), deliveries.run_dir(spark, "turns"))
+    assert [r.workbook_id for r in turns.orderBy("turn").collect()] == [8, 9, 3, 7, 1]
+    # The same delivery may have several rows for a partition, and a null arrival comes before all others.
+    brought = [("a", 7), ("a", 3), ("a", 3), ("b", 9), ("b", 8), ("c", 1), ("c", 7), ("d", 8), ("e", 9), ("e", 3)]
+    rows = spark.createDataFrame(brought, "partition string, workbook_id bigint").join(turns, "workbook_id")
+    latest = deliveries.latest_deliveries(rows, turns.selectExpr("turn", "struct(arrived_at, workbook_id) AS delivery"))
+    assert {r.partition: r.delivery.workbook_id for r in latest.collect()} == {"a": 7, "b": 9, "c": 1, "d": 8, "e": 3}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_of_a_folder_are_taken_in_once(spark, tmp_path):
     folder, work = tmp_path / "books", str(tmp_path / "work")
     folder.mkdir()
