@@ -61,6 +61,15 @@ def test_only_passing_workbooks_reach_the_lake(spark, root, tmp_path, monkeypatc
     assert [r.reason for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["bad_index"]
 
 
+def test_rows_of_passing_workbooks_are_not_shuffled(spark, tmp_path):
+    delivered = spark.createDataFrame([(b.number,) for b in BOOKS], "workbook_id bigint")
+    found = pipeline.reconcile_deliveries(reader_tables(spark, [*BOOKS, Book(5, 3.0)]), delivered, str(tmp_path / "work"))
+    rows = found.passing()
+    assert rows.columns == [*pipeline.SOURCE_COLUMNS, *CANONICAL_SCHEMA.names]
+    assert january(rows) == [("GÁS", "2015-01", 5.0), ("ÓLEO", "2016-01", 2.5)] and rows.count() == 24
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_last_delivery_of_a_partition_wins(spark, root, tmp_path):
     late, early, other = Book(1, 5.0, day=9), Book(2, 7.0, day=3), Book(3, 1.0, year=2016, day=4)
     folder = root([late, early, other, Book(5, 6.0, day=9)], [("2013-01", "SP", "GÁS", "m3", 9.0, LOADED)])
